@@ -1,18 +1,36 @@
 """Every job run over a folder of Parquet tables, one function per result.
 
-Each function takes a session and the folder holding the raw tables
-(``event_lines``, ``event_archives``, ``feed_manifest``, ``places``,
-``country_codes``, ``country_shapes``, ``indicator_rows``, each as
-``<name>.parquet``) and returns the result DataFrame. Results that exist only as
-written files (sinks, streams) are written to a fresh folder under the session's
-checkpoint folder and read back.
+Each function takes a session and the folder holding the raw tables as
+``<name>.parquet``: ``event_lines`` (file, line_no, line), ``event_archives``
+(path, modification_time, length, content), ``feed_manifest`` (line_no, line),
+``places`` (gazetteer), ``country_codes`` (alpha2, alpha3), ``country_shapes``
+(feature_no, feature) and ``indicator_rows`` (state, unemployment). Results that
+exist only as written files are written to a fresh folder under the session's
+checkpoint folder and read back, so the returned rows are what a reader sees.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions.text import split_fields
+from .operators import bands, buckets, geocode, layers, manifest, members, validation
+from .operators.observations import (event_projection, observations, scored_events,
+                                     with_mention_weight)
+from .operators.sampling import sample_lines
 from .plans import country_mood as mood
+from .plans import event_store, ingest, maps, quality
+from .session import work_dir
+from .sinks.csv import read_bucket_csv, write_bucket_csv
+from .sinks.geojson import read_layer_summary, write_layers
+from .sinks.text import write_summary_text, write_url_list
+from .sources import archives as arch
+from .sources.events import tsv_scan
+from .sources.summary import read_summary_lines, read_summary_text
+from .sources.text_lines import numbered_lines
+
+OBS_KEYS = ["file", "line_no", "role", "country"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +41,319 @@ def event_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "event_lines").select("file", "line_no", "line")
 
 
+def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "feed_manifest").select("line_no", "line")
+
+
+def event_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "event_archives").select("path", "content")
+
+
+def places(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "places")
+
+
+def country_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "country_codes").select("alpha2", "alpha3")
+
+
+def shape_features(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.parse_features(table(spark, folder, "country_shapes"))
+
+
+def summary(spark: SparkSession, folder: str) -> DataFrame:
+    return mood.country_mood(event_lines(spark, folder))
+
+
+# ---- event lines: validation, scoring, bands -------------------------------------
+
 def country_mood(spark: SparkSession, folder: str) -> DataFrame:
     """Per band and country: n, mean tone and mean impact."""
-    return mood.country_mood(event_lines(spark, folder))
+    return summary(spark, folder)
+
+
+def band_means(spark: SparkSession, folder: str) -> DataFrame:
+    return summary(spark, folder)
+
+
+def sampled_country_mood(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """The band summary of a reproducible 10% sample of the lines, for quick previews."""
+    return mood.country_mood(sample_lines(event_lines(spark, folder), fraction))
+
+
+def country_tone_range(spark: SparkSession, folder: str) -> DataFrame:
+    obs = observations(event_lines(spark, folder), with_scores=False)
+    return bands.tone_ranges(obs).select("country", "lo", "hi", "n")
+
+
+def tone_range_window(spark: SparkSession, folder: str) -> DataFrame:
+    obs = observations(event_lines(spark, folder), with_scores=False)
+    return bands.with_cutoffs(obs).select(*OBS_KEYS, "tone", "lo", "hi", "low_cut", "high_cut")
+
+
+def _band(spark: SparkSession, folder: str, band: str) -> DataFrame:
+    obs = observations(event_lines(spark, folder), with_scores=False)
+    return bands.band_rows(obs, band).select(*OBS_KEYS, "tone")
+
+
+def band_best(spark: SparkSession, folder: str) -> DataFrame:
+    return _band(spark, folder, bands.BEST)
+
+
+def band_worst(spark: SparkSession, folder: str) -> DataFrame:
+    return _band(spark, folder, bands.WORST)
+
+
+def band_middle(spark: SparkSession, folder: str) -> DataFrame:
+    return _band(spark, folder, bands.MIDDLE)
+
+
+def country_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return observations(event_lines(spark, folder)).select(*OBS_KEYS, "tone", "impact")
+
+
+def country_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's distinct (tone, impact) observations with their multiplicity."""
+    return bands.observation_counts(observations(event_lines(spark, folder)))
+
+
+def event_projection_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return event_projection(event_lines(spark, folder))
+
+
+def valid_event_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.shape_filter(event_lines(spark, folder)).select("file", "line_no")
+
+
+def impact_score(spark: SparkSession, folder: str) -> DataFrame:
+    return scored_events(event_lines(spark, folder)).select("file", "line_no", "impact")
+
+
+def mention_weight(spark: SparkSession, folder: str) -> DataFrame:
+    ev = with_mention_weight(event_projection(event_lines(spark, folder)))
+    return ev.select("file", "line_no", "weight")
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.validation_report(event_lines(spark, folder))
+
+
+def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the clean/quarantine job and returns the quarantine as written."""
+    out = work_dir(spark, "quarantine")
+    paths = quality.run_quarantine(spark, f"{folder.rstrip('/')}/event_lines.parquet", out)
+    return spark.read.parquet(paths["quarantine"]).select("file", "line_no", "reason", "line")
+
+
+def event_tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return tsv_scan(event_lines(spark, folder))
+
+
+def enriched_events_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts every event line into a new event store and returns the snapshot."""
+    root = work_dir(spark, "event-store")
+    return event_store.merge_into_store(spark, event_lines(spark, folder), f"{root}/store",
+                                        f"{root}/quarantine")
+
+
+# ---- geocoding ---------------------------------------------------------------------
+
+def coordinate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.coordinate_pairs(event_lines(spark, folder))
+
+
+def approx_distinct_points(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct (lat, lon) per role, to size the geocoding join."""
+    pairs = geocode.coordinate_pairs(event_lines(spark, folder))
+    usable = pairs.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return usable.groupBy("role").agg(
+        F.approx_count_distinct(F.struct("lat", "lon"), rsd).cast("bigint").alias("points"))
+
+
+def nearest_country(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.nearest_country(event_lines(spark, folder), places(spark, folder))
+
+
+def enrich_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.enrich_countries(event_lines(spark, folder), places(spark, folder))
+
+
+def geocode_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode.geocode_audit(event_lines(spark, folder), places(spark, folder))
+
+
+# ---- buckets and map layers -------------------------------------------------------
+
+def bucket_absolute(spark: SparkSession, folder: str) -> DataFrame:
+    return buckets.bucket_absolute(summary(spark, folder)).select("band", "country", "tone", "bucket")
+
+
+def bucket_country_sum(spark: SparkSession, folder: str) -> DataFrame:
+    return buckets.bucket_country_sum(summary(spark, folder)).select("band", "bucket", "country", "value")
+
+
+def iso_alpha3_join(spark: SparkSession, folder: str) -> DataFrame:
+    return layers.iso_alpha3(summary(spark, folder), country_codes(spark, folder)).select(
+        "band", "country", "alpha3")
+
+
+def relative_edges(spark: SparkSession, folder: str) -> DataFrame:
+    mapped = layers.mapped_summary(summary(spark, folder), country_codes(spark, folder))
+    return buckets.relative_edges(mapped)
+
+
+def bucket_relative(spark: SparkSession, folder: str) -> DataFrame:
+    b = maps.relative_buckets(summary(spark, folder), country_codes(spark, folder))
+    return b.select("band", "alpha3", "tone", "bucket")
+
+
+def color_stops(spark: SparkSession, folder: str) -> DataFrame:
+    b = maps.relative_buckets(summary(spark, folder), country_codes(spark, folder))
+    return buckets.color_stops(b)
+
+
+def feature_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    avg = summary(spark, folder).filter(F.col("band") == bands.MIDDLE)
+    mapped = layers.mapped_summary(avg, country_codes(spark, folder))
+    return layers.feature_semi_join(shape_features(spark, folder), mapped).select("feature_no", "id")
+
+
+def layer_join(spark: SparkSession, folder: str) -> DataFrame:
+    return maps.layer_join(summary(spark, folder), country_codes(spark, folder),
+                           shape_features(spark, folder))
+
+
+def absolute_layers(spark: SparkSession, folder: str) -> DataFrame:
+    return maps.absolute_layers(summary(spark, folder), country_codes(spark, folder),
+                                shape_features(spark, folder))
+
+
+def relative_layers(spark: SparkSession, folder: str) -> DataFrame:
+    return maps.relative_layers(summary(spark, folder), country_codes(spark, folder),
+                                shape_features(spark, folder))
+
+
+def relative_layers_with_max(spark: SparkSession, folder: str) -> DataFrame:
+    return maps.relative_layers(summary(spark, folder), country_codes(spark, folder),
+                                shape_features(spark, folder), include_max=True)
+
+
+def threshold_split(spark: SparkSession, folder: str) -> DataFrame:
+    ind = table(spark, folder, "indicator_rows").select("state", "unemployment")
+    return buckets.threshold_split(ind).select("state", "unemployment", "layer")
+
+
+def indicator_layers(spark: SparkSession, folder: str) -> DataFrame:
+    ind = table(spark, folder, "indicator_rows").select("state", "unemployment")
+    return maps.indicator_layers(ind, shape_features(spark, folder))
+
+
+# ---- sinks, read back --------------------------------------------------------------
+
+def summary_text_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the band summary as tuple text per band; returns (band, line) as read back."""
+    out = work_dir(spark, "summary-text")
+    staged = work_dir(spark, "summary")
+    summary(spark, folder).write.parquet(staged)
+    write_summary_text(spark.read.parquet(staged), out)
+    return read_summary_lines(spark, out)
+
+
+def summary_text_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the band summary as tuple text, then parses it back into typed rows."""
+    out = work_dir(spark, "summary-text")
+    staged = work_dir(spark, "summary")
+    summary(spark, folder).write.parquet(staged)
+    write_summary_text(spark.read.parquet(staged), out)
+    return read_summary_text(spark, out)
+
+
+def bucket_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "bucket-csv")
+    write_bucket_csv(buckets.bucket_country_sum(summary(spark, folder)), out)
+    return read_bucket_csv(spark, out)
+
+
+def geojson_sink(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "layers")
+    staged = work_dir(spark, "layer-rows")
+    rows = maps.map_layer_rows(summary(spark, folder), country_codes(spark, folder),
+                               shape_features(spark, folder))
+    rows.write.parquet(staged)
+    write_layers(spark.read.parquet(staged), out, ["kind", "band", "bucket"], props=["value"])
+    return read_layer_summary(spark, out).select("kind", "band", "bucket", "n_features", "ids")
+
+
+def url_list_sink(spark: SparkSession, folder: str) -> DataFrame:
+    out = work_dir(spark, "url-list")
+    write_url_list(manifest.manifest_filter(feed_manifest(spark, folder)), out)
+    back = numbered_lines(spark, out)
+    return back.select(F.col("line_no").cast("int").alias("line_no"), F.col("line").alias("url"))
+
+
+# ---- manifest ------------------------------------------------------------------------
+
+def manifest_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.manifest_filter(feed_manifest(spark, folder))
+
+
+def url_basename(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.url_names(manifest.manifest_filter(feed_manifest(spark, folder)))
+
+
+def manifest_head(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return manifest.manifest_head(manifest.manifest_filter(feed_manifest(spark, folder)), n)
+
+
+def manifest_count(spark: SparkSession, folder: str, max_files: int = 100) -> DataFrame:
+    return manifest.manifest_count(manifest.manifest_filter(feed_manifest(spark, folder)), max_files)
+
+
+def manifest_checksum_check(spark: SparkSession, folder: str) -> DataFrame:
+    arcs = table(spark, folder, "event_archives").select("path", "length", "content")
+    return manifest.checksum_check(feed_manifest(spark, folder), arcs)
+
+
+# ---- archives ------------------------------------------------------------------------
+
+def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return arch.archive_lines(event_archives(spark, folder))
+
+
+def archive_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives (or members) that cannot be opened."""
+    return arch.archive_errors(event_archives(spark, folder))
+
+
+def clean_line(spark: SparkSession, folder: str) -> DataFrame:
+    return arch.clean_lines(event_archives(spark, folder))
+
+
+def skip_first_line(spark: SparkSession, folder: str) -> DataFrame:
+    return members.skip_first_lines(arch.archive_lines(event_archives(spark, folder)))
+
+
+def min_arity_filter(spark: SparkSession, folder: str) -> DataFrame:
+    lines = members.skip_first_lines(arch.archive_lines(event_archives(spark, folder)))
+    return members.min_arity_filter(lines)
+
+
+def member_cap(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    lines = arch.archive_lines(event_archives(spark, folder))
+    return members.skip_first_lines(members.member_cap(lines, n))
+
+
+def merge_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every member line after the first as one gzip text data set; returns the lines."""
+    out = work_dir(spark, "merged")
+    staged = work_dir(spark, "merged-lines")
+    lines = members.merge_files(members.skip_first_lines(arch.archive_lines(event_archives(spark, folder))))
+    lines.write.parquet(staged)
+    merged = spark.read.parquet(staged)
+    merged.select("line").write.option("compression", "gzip").text(out)
+    return merged
+
+
+def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_events(feed_manifest(spark, folder), event_archives(spark, folder),
+                                places(spark, folder))
