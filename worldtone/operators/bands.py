@@ -90,6 +90,31 @@ def band_means(obs: DataFrame, key: str = "country", fraction: float = BAND_FRAC
         (F.coalesce(F.col("v"), F.lit(0.0)) / denom).alias(value))
 
 
+def band_means_from_counts(grouped: DataFrame, key: str = "country",
+                           fraction: float = BAND_FRACTION) -> DataFrame:
+    """Band means from rows pre-aggregated per (country, tone): ``n`` and ``impact_sum``.
+
+    Equal to ``band_means`` over the expanded observations (tone sums are taken as
+    tone * n), which lets a stream keep compact per-batch partial tables.
+    """
+    ranges = grouped.groupBy(key).agg(F.min("tone").alias("lo"), F.max("tone").alias("hi"))
+    cut = with_cutoffs(grouped, key, fraction, ranges=ranges)
+    aggs = []
+    for band in BANDS:
+        flag = BAND_RULES[band]()
+        aggs += [F.sum(F.when(flag, F.col("n"))).alias(f"n_{band}"),
+                 F.sum(F.when(flag, F.col("tone") * F.col("n"))).alias(f"t_{band}"),
+                 F.sum(F.when(flag, F.col("impact_sum"))).alias(f"v_{band}")]
+    per_country = cut.groupBy(key).agg(*aggs)
+    stacked = ", ".join(f"'{b}', coalesce(n_{b}, 0), t_{b}, v_{b}" for b in BANDS)
+    long = per_country.select(key, F.expr(f"stack({len(BANDS)}, {stacked}) as (band, n, t, v)"))
+    denom = F.greatest(F.col("n"), F.lit(1))
+    return long.select(
+        "band", key, F.col("n").cast("bigint").alias("n"),
+        (F.coalesce(F.col("t"), F.lit(0.0)) / denom).alias("tone"),
+        (F.coalesce(F.col("v"), F.lit(0.0)) / denom).alias("impact"))
+
+
 def observation_counts(obs: DataFrame, key: str = "country") -> DataFrame:
     """Each country's distinct (tone, impact) observations with their multiplicity.
 

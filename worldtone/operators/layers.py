@@ -26,10 +26,15 @@ def parse_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame
                     F.col("f.geometry").alias("geometry")))
 
 
+def feature_is_valid(feature_col: str = "feature") -> F.Column:
+    """True when the Feature text parses as JSON with an id and a geometry."""
+    f = F.from_json(F.col(feature_col), FEATURE_SCHEMA)
+    return f.getField("id").isNotNull() & f.getField("geometry").isNotNull()
+
+
 def unparsable_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame:
     """Features whose JSON has no readable id or geometry (reported, not mapped)."""
-    f = F.from_json(F.col(feature_col), FEATURE_SCHEMA)
-    return shapes.filter(f.getField("id").isNull() | f.getField("geometry").isNull())
+    return shapes.filter(~feature_is_valid(feature_col))
 
 
 def iso_alpha3(summary: DataFrame, codes: DataFrame, key: str = "country") -> DataFrame:

@@ -25,9 +25,9 @@ def country_mood(lines: DataFrame, line_col: str = "line", fraction: float = BAN
 
 
 def read_lines(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
-    """Event lines from a Parquet table (file, line_no, line) or from TSV text files."""
+    """Event lines from a Parquet table with a ``line`` column, or from TSV text files."""
     if fmt == "parquet":
-        return spark.read.parquet(input_path).select("file", "line_no", "line")
+        return spark.read.parquet(input_path)
     from ..sources.events import read_event_text
     return read_event_text(spark, input_path)
 

@@ -357,3 +357,12 @@ def merge_files(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_events(feed_manifest(spark, folder), event_archives(spark, folder),
                                 places(spark, folder))
+
+
+def world_mood_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole pipeline from manifest and archives to map layers, in a fresh output folder."""
+    from .plans.world_mood_maps import run_world_mood_maps
+    f = folder.rstrip("/")
+    return run_world_mood_maps(spark, f"{f}/feed_manifest.parquet", f"{f}/event_archives.parquet",
+                               f"{f}/places.parquet", f"{f}/country_codes.parquet",
+                               f"{f}/country_shapes.parquet", work_dir(spark, "world-mood-maps"))
