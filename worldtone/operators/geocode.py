@@ -31,7 +31,7 @@ from ..functions.text import double_field, field, is_finite
 from ..sources.events import RAW_FIELDS, ROLES, with_fields
 from .joins import DEFAULT_BROADCAST_ROWS, join_checked, materialize
 
-MAX_PLACES_PER_CELL = 64
+MAX_PLACES_PER_CELL = 8
 LEVEL_GROWTH = 4.0
 _SAFETY = 1.0 - 1e-9
 
@@ -66,26 +66,61 @@ def prepare_places(places: DataFrame, id_col: str = "place_id", code_col: str =
 
 
 def _finest_cell(places: DataFrame, n_places: int, extent: float) -> float:
-    """Start at the mean place spacing and refine until no cell holds too many places."""
+    """Start at the mean place spacing; refine while most occupied cells hold too many places.
+
+    The 90th percentile of cell occupancy, not the maximum, decides: a tight
+    cluster would otherwise force tiny cells (and many levels) on every point.
+    """
     c = max(math.sqrt(max(extent, 1e-9) ** 2 / max(n_places, 1)), 1e-6)
     while c > 1e-6:
         occ = (places.groupBy(*_cell(c, "plat", "plon")).count()
-               .agg(F.max("count")).first()[0])
+               .agg(F.percentile_approx("count", 0.9)).first()[0])
         if occ is None or occ <= MAX_PLACES_PER_CELL:
             break
         c /= LEVEL_GROWTH
     return c
 
 
+def _block(pl: DataFrame, c: float) -> DataFrame:
+    """Each place copied into the 3x3 block of level-``c`` cells around its own cell."""
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    return (pl.select("place_id", "plat", "plon", *_cell(c, "plat", "plon"))
+            .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
+            .select("place_id", "plat", "plon", (F.col("ci") + F.col("di")).alias("ci"),
+                    (F.col("cj") + F.col("dj")).alias("cj")))
+
+
+def _best_in_block(pending: DataFrame, pl: DataFrame, c: float, broadcast_block: bool) -> DataFrame:
+    """(lat, lon, place_id, dist) of the nearest place within each point's 3x3 block.
+
+    Two fixed-width hash aggregates: the least distance per point, then the lowest
+    place_id among candidates at that distance. Points without any candidate keep
+    a null distance so they carry on to the next level.
+    """
+    block = _block(pl, c)
+    block = F.broadcast(block) if broadcast_block else block
+    cells = pending.select("lat", "lon", *_cell(c, "lat", "lon"))
+    dlat, dlon = F.col("lat") - F.col("plat"), F.col("lon") - F.col("plon")
+    cand = cells.join(block, ["ci", "cj"], "left").select(
+        "lat", "lon", "place_id", F.sqrt(dlat * dlat + dlon * dlon).alias("dist"))
+    least = cand.groupBy("lat", "lon").agg(F.min("dist").alias("dist"))
+    found = (cand.join(least.filter(F.col("dist").isNotNull()), ["lat", "lon", "dist"])
+             .groupBy("lat", "lon", "dist").agg(F.min("place_id").alias("place_id")))
+    none = least.filter(F.col("dist").isNull()).select(
+        "lat", "lon", "dist", F.lit(None).cast("bigint").alias("place_id"))
+    return found.unionByName(none)
+
+
 def nearest_places(points: DataFrame, places: DataFrame,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(lat, lon, place_id, country_code, dist) for every distinct usable point of ``points``."""
-    pts = materialize(points.select("lat", "lon").filter(usable_point()).distinct())
-    pl = materialize(prepare_places(places))
+    pts = materialize(points.select("lat", "lon").filter(usable_point()).distinct(), "points")
+    pl = materialize(prepare_places(places), "places")
     n_places = pl.count()
     schema = "lat double, lon double, place_id bigint, country_code string, dist double"
     if n_places == 0 or pts.isEmpty():
         return pts.sparkSession.createDataFrame([], schema)
+    broadcast_block = 9 * n_places <= max_broadcast_rows
     box = (pts.select(F.col("lat").alias("a"), F.col("lon").alias("b"))
            .unionByName(pl.select(F.col("plat").alias("a"), F.col("plon").alias("b")))
            .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).first())
@@ -96,31 +131,23 @@ def nearest_places(points: DataFrame, places: DataFrame,
     pending = pts
     while True:
         last = c > 2.0 * diag + 1.0
-        block = (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
-                 .withColumn("di", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-                 .withColumn("dj", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-                 .select("place_id", "plat", "plon", "country_code",
-                         (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
-        cells = pending.select("lat", "lon", *_cell(c, "lat", "lon"))
-        cand = join_checked(cells, block, ["ci", "cj"], max_broadcast_rows=max_broadcast_rows)
-        dlat, dlon = F.col("lat") - F.col("plat"), F.col("lon") - F.col("plon")
-        best = (cand.select("lat", "lon", F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"),
-                                                   "place_id", "country_code").alias("b"))
-                .groupBy("lat", "lon").agg(F.min("b").alias("b"))
-                .select("lat", "lon", "b.place_id", "b.country_code", "b.dist"))
-        best = materialize(best)
-        accepted = best if last else best.filter(F.col("dist") < F.lit(c * _SAFETY))
+        best = materialize(_best_in_block(pending, pl, c, broadcast_block), "nearest")
+        near = F.col("dist") < F.lit(c * _SAFETY)
+        accepted = best.filter(F.col("dist").isNotNull() & (F.lit(last) | near))
         resolved.append(accepted)
         if last:
             break
-        pending = materialize(pending.join(accepted.select("lat", "lon"), ["lat", "lon"], "left_anti"))
+        pending = best.filter(F.col("dist").isNull() | ~near).select("lat", "lon")
         if pending.isEmpty():
             break
         c *= LEVEL_GROWTH
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    return out
+    codes = pl.select("place_id", "country_code")
+    return join_checked(out, codes, ["place_id"], materialized=True,
+                        max_broadcast_rows=max_broadcast_rows).select(
+        "lat", "lon", "place_id", "country_code", "dist")
 
 
 def nearest_country(lines: DataFrame, places: DataFrame, line_col: str = "line") -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins against small derived tables whose size is checked before broadcasting.
 
 A derived table (per-country ranges, a nearest-place lookup) is usually tiny, but
-its size is only known once it exists. ``join_checked`` materialises it with a
-reliable checkpoint, counts it, and broadcasts it only under the row limit.
+its size is only known once it exists. ``join_checked`` materialises it as a
+written table, counts it, and broadcasts it only under the row limit.
 Above the limit the large side is salted deterministically and the small side
 replicated per salt, so a hot key (one country may hold a third of the rows) is
 spread over many tasks instead of landing in one.
@@ -13,16 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import work_dir
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 64
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing a Parquet table under the session's shared checkpoint folder.
+
+    Unlike ``DataFrame.checkpoint``, which computes its input once to count and
+    again to save it, the table is computed once, stored columnar, and survives
+    the loss of any executor. Each call writes a fresh folder.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.bands import BAND_FRACTION, band_means
 from ..operators.observations import observations
+from ..operators.partitioning import spread
 from ..sinks.text import write_summary_text
 
 SUMMARY_COLUMNS = ["band", "country", "n", "tone", "impact"]
@@ -27,7 +28,7 @@ def country_mood(lines: DataFrame, line_col: str = "line", fraction: float = BAN
 def read_lines(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
     """Event lines from a Parquet table with a ``line`` column, or from TSV text files."""
     if fmt == "parquet":
-        return spark.read.parquet(input_path)
+        return spread(spark.read.parquet(input_path))
     from ..sources.events import read_event_text
     return read_event_text(spark, input_path)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .functions.text import split_fields
 from .operators import bands, buckets, geocode, layers, manifest, members, validation
+from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
 from .operators.sampling import sample_lines
@@ -38,7 +39,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "event_lines").select("file", "line_no", "line")
+    return spread(table(spark, folder, "event_lines").select("file", "line_no", "line"))
 
 
 def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "event_archives").select("path", "content")
+    return spread(table(spark, folder, "event_archives").select("path", "content"))
 
 
 def places(spark: SparkSession, folder: str) -> DataFrame:
