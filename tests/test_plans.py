@@ -17,8 +17,11 @@ def test_country_mood_plan(spark, sf001):
 
 
 def test_event_scan_reads_only_the_line(spark, sf001):
-    plan = _plan(W.country_mood(spark, sf001))
+    from worldtone.operators.observations import observations
+    staged = observations(W.event_lines(spark, sf001)).select("country", "tone", "impact")
+    plan = _plan(staged)
     assert "ReadSchema: struct<line:string>" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_geocoding_has_no_cross_join(spark, sf001):

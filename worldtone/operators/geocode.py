@@ -12,7 +12,7 @@ Plan, per level with cell side ``c``:
 3. the best candidate is accepted when its distance is below ``c``: every place
    outside the block is at least ``c`` away, so nothing unseen can be closer
    (or tie);
-4. the rest move to the next level with a cell four times larger.
+4. the rest move to the next level with a cell eight times larger.
 
 The finest cell adapts to the gazetteer so that a cell holds few places, and
 the last level's block covers every place, so each point is resolved exactly.
@@ -32,7 +32,7 @@ from ..sources.events import RAW_FIELDS, ROLES, with_fields
 from .joins import DEFAULT_BROADCAST_ROWS, join_checked, materialize
 
 MAX_PLACES_PER_CELL = 8
-LEVEL_GROWTH = 4.0
+LEVEL_GROWTH = 8.0
 _SAFETY = 1.0 - 1e-9
 
 
@@ -66,19 +66,24 @@ def prepare_places(places: DataFrame, id_col: str = "place_id", code_col: str =
 
 
 def _finest_cell(places: DataFrame, n_places: int, extent: float) -> float:
-    """Start at the mean place spacing; refine while most occupied cells hold too many places.
+    """The largest candidate cell whose occupied cells mostly hold few places.
 
-    The 90th percentile of cell occupancy, not the maximum, decides: a tight
-    cluster would otherwise force tiny cells (and many levels) on every point.
+    Candidates start at the mean place spacing and shrink by the level growth
+    factor; one aggregate over the places measures them all. The 90th percentile
+    of occupancy, not the maximum, decides: a tight cluster would otherwise force
+    tiny cells (and many levels) on every point.
     """
-    c = max(math.sqrt(max(extent, 1e-9) ** 2 / max(n_places, 1)), 1e-6)
-    while c > 1e-6:
-        occ = (places.groupBy(*_cell(c, "plat", "plon")).count()
-               .agg(F.percentile_approx("count", 0.9)).first()[0])
-        if occ is None or occ <= MAX_PLACES_PER_CELL:
-            break
-        c /= LEVEL_GROWTH
-    return c
+    start = max(math.sqrt(max(extent, 1e-9) ** 2 / max(n_places, 1)), 1e-6)
+    sizes = [start / LEVEL_GROWTH ** k for k in range(8)]
+    cells = places.select(F.explode(F.array(*[F.lit(c) for c in sizes])).alias("c"), "plat", "plon")
+    occ = (cells.groupBy("c", F.floor(F.col("plat") / F.col("c")).alias("ci"),
+                         F.floor(F.col("plon") / F.col("c")).alias("cj")).count()
+           .groupBy("c").agg(F.percentile_approx("count", 0.9).alias("p90")))
+    p90 = {r["c"]: r["p90"] for r in occ.collect()}
+    for c in sizes:
+        if p90.get(c, 0) <= MAX_PLACES_PER_CELL:
+            return c
+    return sizes[-1]
 
 
 def _block(pl: DataFrame, c: float) -> DataFrame:
@@ -118,12 +123,12 @@ def nearest_places(points: DataFrame, places: DataFrame,
     pl = materialize(prepare_places(places), "places")
     n_places = pl.count()
     schema = "lat double, lon double, place_id bigint, country_code string, dist double"
-    if n_places == 0 or pts.isEmpty():
+    box = (pts.select(F.col("lat").alias("a"), F.col("lon").alias("b"), F.lit(1).alias("p"))
+           .unionByName(pl.select(F.col("plat").alias("a"), F.col("plon").alias("b"), F.lit(0).alias("p")))
+           .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.max("p")).first())
+    if n_places == 0 or not box[4]:
         return pts.sparkSession.createDataFrame([], schema)
     broadcast_block = 9 * n_places <= max_broadcast_rows
-    box = (pts.select(F.col("lat").alias("a"), F.col("lon").alias("b"))
-           .unionByName(pl.select(F.col("plat").alias("a"), F.col("plon").alias("b")))
-           .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).first())
     extent = max(box[1] - box[0], box[3] - box[2], 1e-6)
     diag = math.hypot(box[1] - box[0], box[3] - box[2])
     c = _finest_cell(pl, n_places, extent)

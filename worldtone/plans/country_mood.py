@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.bands import BAND_FRACTION, band_means
+from ..operators.joins import materialize
 from ..operators.observations import observations
 from ..operators.partitioning import spread
 from ..sinks.text import write_summary_text
@@ -19,9 +20,16 @@ SUMMARY_COLUMNS = ["band", "country", "n", "tone", "impact"]
 
 
 def country_mood(lines: DataFrame, line_col: str = "line", fraction: float = BAND_FRACTION,
-                 **score_params) -> DataFrame:
-    """(band, country, n, tone, impact) from event lines with a ``line`` text column."""
+                 stage: bool = True, **score_params) -> DataFrame:
+    """(band, country, n, tone, impact) from event lines with a ``line`` text column.
+
+    With ``stage`` (the default) the scored observations, three small rows per
+    valid event, are written once as a table; the range pass and the band pass
+    both read it, so each line is parsed and scored once instead of twice.
+    """
     obs = observations(lines, line_col, **score_params).select("country", "tone", "impact")
+    if stage:
+        obs = materialize(obs, "observations")
     return band_means(obs, fraction=fraction).select(*SUMMARY_COLUMNS)
 
 
