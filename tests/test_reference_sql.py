@@ -3,15 +3,15 @@
 import pytest
 
 from worldtone import warehouse as W
-from worldtone.operators.reference_sql import EVENT_QUERIES_SQL
+from worldtone.operators.reference_sql import REFERENCE_SQL
 from tests.compare import duck, run_sql, same_rows
 
 
-@pytest.mark.parametrize("name", sorted(EVENT_QUERIES_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_query_equals_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
-    expected = run_sql(duck(folder), EVENT_QUERIES_SQL[name])
+    expected = run_sql(duck(folder), REFERENCE_SQL[name])
     got = getattr(W, name)(spark, folder).collect()
     ok, extra, missing = same_rows(got, expected)
     assert ok, (name, extra, missing)

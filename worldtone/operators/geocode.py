@@ -14,6 +14,9 @@ Plan, per level with cell side ``c``:
    (or tie);
 4. the rest move to the next level with a cell eight times larger.
 
+The nearest candidate is the minimum of (distance, place_id, country_code), one
+aggregate whose shuffle carries one partial row per point.
+
 The finest cell adapts to the gazetteer so that a cell holds few places, and
 the last level's block covers every place, so each point is resolved exactly.
 Places sharing exact coordinates collapse to the lowest ``place_id`` first, as
@@ -89,31 +92,29 @@ def _finest_cell(places: DataFrame, n_places: int, extent: float) -> float:
 def _block(pl: DataFrame, c: float) -> DataFrame:
     """Each place copied into the 3x3 block of level-``c`` cells around its own cell."""
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    return (pl.select("place_id", "plat", "plon", *_cell(c, "plat", "plon"))
+    return (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
             .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
-            .select("place_id", "plat", "plon", (F.col("ci") + F.col("di")).alias("ci"),
-                    (F.col("cj") + F.col("dj")).alias("cj")))
+            .select("place_id", "plat", "plon", "country_code",
+                    (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
 
 
 def _best_in_block(pending: DataFrame, pl: DataFrame, c: float, broadcast_block: bool) -> DataFrame:
-    """(lat, lon, place_id, dist) of the nearest place within each point's 3x3 block.
+    """(lat, lon, dist, place_id, country_code) of the nearest place in each point's 3x3 block.
 
-    Two fixed-width hash aggregates: the least distance per point, then the lowest
-    place_id among candidates at that distance. Points without any candidate keep
-    a null distance so they carry on to the next level.
+    The minimum of (dist, place_id, country_code) orders by distance, then by the
+    lowest place_id. The aggregate sorts each task's candidates locally and
+    shuffles one partial row per point, never the candidate pairs. A point without
+    any candidate keeps a null distance and carries on to the next level.
     """
     block = _block(pl, c)
     block = F.broadcast(block) if broadcast_block else block
     cells = pending.select("lat", "lon", *_cell(c, "lat", "lon"))
     dlat, dlon = F.col("lat") - F.col("plat"), F.col("lon") - F.col("plon")
     cand = cells.join(block, ["ci", "cj"], "left").select(
-        "lat", "lon", "place_id", F.sqrt(dlat * dlat + dlon * dlon).alias("dist"))
-    least = cand.groupBy("lat", "lon").agg(F.min("dist").alias("dist"))
-    found = (cand.join(least.filter(F.col("dist").isNotNull()), ["lat", "lon", "dist"])
-             .groupBy("lat", "lon", "dist").agg(F.min("place_id").alias("place_id")))
-    none = least.filter(F.col("dist").isNull()).select(
-        "lat", "lon", "dist", F.lit(None).cast("bigint").alias("place_id"))
-    return found.unionByName(none)
+        "lat", "lon", F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"), "place_id",
+                               "country_code").alias("b"))
+    return (cand.groupBy("lat", "lon").agg(F.min("b").alias("b"))
+            .select("lat", "lon", "b.dist", "b.place_id", "b.country_code"))
 
 
 def nearest_places(points: DataFrame, places: DataFrame,
@@ -149,10 +150,7 @@ def nearest_places(points: DataFrame, places: DataFrame,
     out = resolved[0]
     for part in resolved[1:]:
         out = out.unionByName(part)
-    codes = pl.select("place_id", "country_code")
-    return join_checked(out, codes, ["place_id"], materialized=True,
-                        max_broadcast_rows=max_broadcast_rows).select(
-        "lat", "lon", "place_id", "country_code", "dist")
+    return out.select("lat", "lon", "place_id", "country_code", "dist")
 
 
 def nearest_country(lines: DataFrame, places: DataFrame, line_col: str = "line") -> DataFrame:
@@ -163,14 +161,22 @@ def nearest_country(lines: DataFrame, places: DataFrame, line_col: str = "line")
 
 def attach_codes(records: DataFrame, lookup: DataFrame, roles=ROLES,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Add ``<role>_cc`` from the lookup for each role's (``<role>_lat``, ``<role>_lon``); '' if none."""
+    """Add ``<role>_cc`` from a written lookup for each role's (``<role>_lat``, ``<role>_lon``); '' if none.
+
+    The lookup is counted once: it is broadcast to all three joins when small,
+    otherwise each join is a shuffle join salted against hot coordinates.
+    """
     lk = lookup.select("lat", "lon", "country_code")
+    small = lk.count() <= max_broadcast_rows
     out = records
     for role, *_ in roles:
         side = lk.select(F.col("lat").alias(f"{role}_lat"), F.col("lon").alias(f"{role}_lon"),
                          F.col("country_code").alias(f"{role}_cc"))
-        out = join_checked(out, side, [f"{role}_lat", f"{role}_lon"], "left",
-                           max_broadcast_rows=max_broadcast_rows, materialized=True)
+        keys = [f"{role}_lat", f"{role}_lon"]
+        if small:
+            out = out.join(F.broadcast(side), keys, "left")
+        else:
+            out = join_checked(out, side, keys, "left", max_broadcast_rows=0, materialized=True)
         out = out.withColumn(f"{role}_cc", F.coalesce(F.col(f"{role}_cc"), F.lit("")))
     return out
 
@@ -184,13 +190,19 @@ def role_coordinates(fields: str = "fields") -> list:
 
 
 def geocode_records(records: DataFrame, places: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Given records with ``<role>_lat/_lon`` columns, add the three nearest-place codes."""
+                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, stage: bool = True) -> DataFrame:
+    """Given records with ``<role>_lat/_lon`` columns, add the three nearest-place codes.
+
+    With ``stage`` the records are written once, so the lines behind them are
+    parsed once for both the distinct points and the final code lookup.
+    """
+    if stage:
+        records = materialize(records, "records")
     pts = None
     for role, *_ in ROLES:
         p = records.select(F.col(f"{role}_lat").alias("lat"), F.col(f"{role}_lon").alias("lon"))
         pts = p if pts is None else pts.unionByName(p)
-    lookup = materialize(nearest_places(pts, places, max_broadcast_rows))
+    lookup = materialize(nearest_places(pts, places, max_broadcast_rows), "lookup")
     return attach_codes(records, lookup, max_broadcast_rows=max_broadcast_rows)
 
 

@@ -150,7 +150,43 @@ RELATIVE_EDGES_SQL = RELATIVE_SQL + r"""
 SELECT band, [e0, e0 + (e4 - e0) / 4.0e0, e0 + (e4 - e0) * 2.0e0 / 4.0e0, e0 + (e4 - e0) * 3.0e0 / 4.0e0, e4]
   AS edges FROM edges"""
 
-EVENT_QUERIES_SQL = {
+# Export URLs of the manifest: lines containing 'export' with at least three tokens.
+MANIFEST_URLS_SQL = r"""
+urls AS (
+  SELECT line_no, string_split(l, ' ')[3] AS url
+  FROM (SELECT line_no, regexp_replace(line, '\r$', '') AS l FROM feed_manifest)
+  WHERE contains(l, 'export') AND len(string_split(l, ' ')) >= 3
+)"""
+
+MANIFEST_FILTER_SQL = "WITH " + MANIFEST_URLS_SQL + "\nSELECT line_no, url FROM urls"
+
+URL_BASENAME_SQL = ("WITH " + MANIFEST_URLS_SQL +
+                    "\nSELECT line_no, url, string_split(url, '/')[-1] AS name FROM urls")
+
+MANIFEST_COUNT_SQL = ("WITH " + MANIFEST_URLS_SQL +
+                      "\nSELECT count(*) AS total, least(count(*), 100) AS selected FROM urls")
+
+MANIFEST_HEAD_SQL = "WITH " + MANIFEST_URLS_SQL + "\nSELECT line_no, url FROM urls ORDER BY line_no LIMIT 10"
+
+THRESHOLD_SPLIT_SQL = r"""
+SELECT state, unemployment, CASE WHEN unemployment > 1 THEN 1 ELSE 2 END AS layer
+FROM indicator_rows WHERE unemployment IS NOT NULL AND NOT isnan(unemployment)"""
+
+# Sum of mean impact per band, absolute bucket and country.
+BUCKET_COUNTRY_SUM_SQL = BUCKET_ABSOLUTE_SQL.replace(
+    "SELECT band, country, tone, bucket FROM bucketed WHERE bucket IS NOT NULL",
+    "SELECT band, bucket, country, sum(impact) AS value FROM bucketed WHERE bucket IS NOT NULL "
+    "GROUP BY band, bucket, country")
+
+# Six colour stops over the mean impacts of each band's relative bucket.
+COLOR_STOPS_SQL = RELATIVE_SQL + r"""
+SELECT band, bucket, CASE WHEN isfinite(lo) AND isfinite(hi) THEN
+    [lo, lo + (hi - lo) * 1.0e0 / 5.0e0, lo + (hi - lo) * 2.0e0 / 5.0e0, lo + (hi - lo) * 3.0e0 / 5.0e0,
+     lo + (hi - lo) * 4.0e0 / 5.0e0, hi] END AS stops
+FROM (SELECT band, bucket, min(impact) AS lo, max(impact) AS hi FROM rel WHERE bucket IS NOT NULL
+      GROUP BY band, bucket)"""
+
+REFERENCE_SQL = {
     "validation_report": VALIDATION_REPORT_SQL,
     "valid_event_filter": VALID_EVENT_FILTER_SQL,
     "impact_score": IMPACT_SCORE_SQL,
@@ -167,4 +203,11 @@ EVENT_QUERIES_SQL = {
     "iso_alpha3_join": ISO_ALPHA3_JOIN_SQL,
     "bucket_relative": BUCKET_RELATIVE_SQL,
     "relative_edges": RELATIVE_EDGES_SQL,
+    "bucket_country_sum": BUCKET_COUNTRY_SUM_SQL,
+    "color_stops": COLOR_STOPS_SQL,
+    "manifest_filter": MANIFEST_FILTER_SQL,
+    "url_basename": URL_BASENAME_SQL,
+    "manifest_count": MANIFEST_COUNT_SQL,
+    "manifest_head": MANIFEST_HEAD_SQL,
+    "threshold_split": THRESHOLD_SPLIT_SQL,
 }
