@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import field, split_fields, strip_one_cr
+from ..functions.text import split_fields, strip_one_cr
 
 # Field positions used downstream.
 EVENT_ID = 0
@@ -58,26 +58,10 @@ def tsv_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_event_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read plain or gzip event text files as (file, line_no, line).
+    """Read plain or gzip event text files as (file, line_no, line), line by line.
 
-    ``line_no`` is the 1-based position within the file. Numbering needs the whole
-    file in one task, so the files are read with ``wholetext``; gzip files cannot
-    be split anyway. Feeds of many moderate files parallelise across files.
+    Plain files are read in parallel splits and numbered from per-split counts;
+    a gzip file cannot be split and is read by one task, streaming its lines.
     """
-    raw = (spark.read.option("wholetext", "true").text(paths)
-           .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
-    return text_to_lines(raw, "value", "file")
-
-
-def text_to_lines(df: DataFrame, text_col: str = "value", key_col: str = "file") -> DataFrame:
-    """Explode whole texts into numbered lines split at \\n or \\r\\n, no empty line after a final newline."""
-    body = F.regexp_replace(F.col(text_col), "\\n\\z", "")
-    pieces = F.when(F.col(text_col) == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, "\\n", -1))
-    return (df.select(key_col, F.posexplode(pieces).alias("pos", "raw"))
-            .select(key_col, (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    strip_one_cr("raw").alias("line")))
-
-
-def fields_at(fields: str, *indexes: int) -> list:
-    return [field(fields, i) for i in indexes]
+    from .text_lines import numbered_lines
+    return numbered_lines(spark, paths)

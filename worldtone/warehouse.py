@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.text import split_fields
 from .operators import bands, buckets, geocode, layers, manifest, members, validation
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
