@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import double_field, field, is_finite
 from ..sources.events import RAW_FIELDS, ROLES, with_fields
-from .joins import DEFAULT_BROADCAST_ROWS, join_checked, materialize
+from .joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, is_small, join_checked,
+                    materialize, measure)
 
 MAX_PLACES_PER_CELL = 8
 LEVEL_GROWTH = 8.0
@@ -122,14 +123,14 @@ def nearest_places(points: DataFrame, places: DataFrame,
     """(lat, lon, place_id, country_code, dist) for every distinct usable point of ``points``."""
     pts = materialize(points.select("lat", "lon").filter(usable_point()).distinct(), "points")
     pl = materialize(prepare_places(places), "places")
-    n_places = pl.count()
+    n_places, place_bytes = measure(pl)
     schema = "lat double, lon double, place_id bigint, country_code string, dist double"
     box = (pts.select(F.col("lat").alias("a"), F.col("lon").alias("b"), F.lit(1).alias("p"))
            .unionByName(pl.select(F.col("plat").alias("a"), F.col("plon").alias("b"), F.lit(0).alias("p")))
            .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.max("p")).first())
     if n_places == 0 or not box[4]:
         return pts.sparkSession.createDataFrame([], schema)
-    broadcast_block = 9 * n_places <= max_broadcast_rows
+    broadcast_block = 9 * n_places <= max_broadcast_rows and 9 * place_bytes <= DEFAULT_BROADCAST_BYTES
     extent = max(box[1] - box[0], box[3] - box[2], 1e-6)
     diag = math.hypot(box[1] - box[0], box[3] - box[2])
     c = _finest_cell(pl, n_places, extent)
@@ -167,7 +168,7 @@ def attach_codes(records: DataFrame, lookup: DataFrame, roles=ROLES,
     otherwise each join is a shuffle join salted against hot coordinates.
     """
     lk = lookup.select("lat", "lon", "country_code")
-    small = lk.count() <= max_broadcast_rows
+    small = is_small(lk, max_broadcast_rows)
     out = records
     for role, *_ in roles:
         side = lk.select(F.col("lat").alias(f"{role}_lat"), F.col("lon").alias(f"{role}_lon"),

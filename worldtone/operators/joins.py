@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 64
 
 
@@ -32,13 +33,30 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of a written table; bytes are its rows' JSON text, a close upper bound."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    rows, size = measure(df)
+    return rows <= max_rows and size <= max_bytes
+
+
 def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = DEFAULT_SALTS,
-                 materialized: bool = False) -> DataFrame:
-    """Join ``big`` to ``small`` on ``on``; broadcast only when ``small`` is proven small."""
+                 materialized: bool = False, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join ``big`` to ``small`` on ``on``; broadcast only when ``small`` is proven small.
+
+    ``small`` is written first (unless ``materialized``), then its rows and bytes
+    are measured; above either limit the join is a salted shuffle join.
+    """
     if not materialized:
         small = materialize(small)
-    if small.count() <= max_broadcast_rows:
+    if is_small(small, max_broadcast_rows, max_broadcast_bytes):
         return big.join(F.broadcast(small), on, how)
     salt_of = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     salted_big = big.withColumn("_salt", salt_of)
