@@ -7,11 +7,14 @@ from worldtone.operators.reference_sql import REFERENCE_SQL
 from tests.compare import duck, run_sql, same_rows
 
 
+FUNCTIONS = {"event_projection": "event_projection_rows"}
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_query_equals_reference_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     expected = run_sql(duck(folder), REFERENCE_SQL[name])
-    got = getattr(W, name)(spark, folder).collect()
+    got = getattr(W, FUNCTIONS.get(name, name))(spark, folder).collect()
     ok, extra, missing = same_rows(got, expected)
     assert ok, (name, extra, missing)

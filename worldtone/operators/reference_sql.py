@@ -186,6 +186,81 @@ SELECT band, bucket, CASE WHEN isfinite(lo) AND isfinite(hi) THEN
 FROM (SELECT band, bucket, min(impact) AS lo, max(impact) AS hi FROM rel WHERE bucket IS NOT NULL
       GROUP BY band, bucket)"""
 
+EVENT_QUARANTINE_SQL = ("WITH " + REASONS_SQL +
+                        "\nSELECT file, line_no, reason, line FROM why WHERE reason <> 'ok'")
+
+EVENT_PROJECTION_SQL = ("WITH " + SCORED_SQL + "\nSELECT file, line_no, r AS is_root, g AS goldstein, "
+                        "m AS num_mentions, s AS num_sources, a AS num_articles, tone, actor1_cc, actor2_cc, "
+                        "action_cc FROM typed")
+
+EVENT_TSV_SCAN_SQL = "WITH " + RECORDS_SQL + "\nSELECT file, line_no, len(f) AS n_fields, f AS fields FROM rec"
+
+COUNTRY_OBSERVATION_COUNTS_SQL = ("WITH " + SCORED_SQL +
+                                  "\nSELECT country, tone, impact, count(*) AS n FROM obs GROUP BY ALL")
+
+# The three (lat, lon) pairs of records with at least 61 fields.
+PAIRS_SQL = RECORDS_SQL + r""",
+pairs AS (
+  SELECT file, line_no, 'actor1' AS role, TRY_CAST(f[41] AS DOUBLE) AS lat, TRY_CAST(f[42] AS DOUBLE) AS lon,
+         f, len(f) AS nf FROM rec WHERE len(f) >= 61
+  UNION ALL SELECT file, line_no, 'actor2', TRY_CAST(f[49] AS DOUBLE), TRY_CAST(f[50] AS DOUBLE), f, len(f)
+    FROM rec WHERE len(f) >= 61
+  UNION ALL SELECT file, line_no, 'action', TRY_CAST(f[57] AS DOUBLE), TRY_CAST(f[58] AS DOUBLE), f, len(f)
+    FROM rec WHERE len(f) >= 61
+)"""
+
+COORDINATE_PAIRS_SQL = "WITH " + PAIRS_SQL + "\nSELECT file, line_no, role, lat, lon FROM pairs"
+
+# Nearest place of every distinct point by brute force: least distance, then lowest place_id.
+NEAREST_SQL = PAIRS_SQL + r""",
+pts AS (SELECT DISTINCT lat, lon FROM pairs WHERE isfinite(lat) AND isfinite(lon)),
+nearest AS (
+  SELECT p.lat, p.lon,
+         min_by(q.place_id, (sqrt((p.lat - q.lat) * (p.lat - q.lat) + (p.lon - q.lon) * (p.lon - q.lon)), q.place_id))
+           AS place_id
+  FROM pts p, places q GROUP BY p.lat, p.lon
+),
+coded AS (SELECT n.lat, n.lon, n.place_id, q.country_code FROM nearest n JOIN places q USING (place_id))"""
+
+NEAREST_COUNTRY_SQL = "WITH " + NEAREST_SQL + "\nSELECT lat, lon, place_id, country_code FROM coded"
+
+ENRICH_COUNTRIES_SQL = "WITH " + NEAREST_SQL + r"""
+SELECT x.file, x.line_no,
+       max(CASE WHEN x.role = 'actor1' THEN coalesce(c.country_code, '') END) AS actor1_cc,
+       max(CASE WHEN x.role = 'actor2' THEN coalesce(c.country_code, '') END) AS actor2_cc,
+       max(CASE WHEN x.role = 'action' THEN coalesce(c.country_code, '') END) AS action_cc
+FROM (SELECT *, row_number() OVER (PARTITION BY file, line_no, role) AS copy FROM pairs) x
+LEFT JOIN coded c ON x.lat = c.lat AND x.lon = c.lon
+GROUP BY x.file, x.line_no, x.copy"""
+
+GEOCODE_AUDIT_SQL = "WITH " + NEAREST_SQL + r"""
+SELECT x.f[64] AS stored, count(*) AS n, count(*) FILTER (WHERE x.f[64] IS DISTINCT FROM c.country_code) AS n_disagree
+FROM pairs x LEFT JOIN coded c ON x.lat = c.lat AND x.lon = c.lon
+WHERE x.role = 'action' AND x.nf >= 64 AND x.lat IS NOT NULL AND x.lon IS NOT NULL
+GROUP BY x.f[64]"""
+
+# Latest publication per event id among eligible records.
+ENRICHED_EVENTS_MERGE_SQL = "WITH " + RECORDS_SQL + r"""
+, cand AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS event_id,
+         CASE WHEN regexp_full_match(f[60], '[0-9]{14}') THEN TRY_CAST(f[60] AS BIGINT) END AS date_added,
+         regexp_replace(line, '\r$', '') AS line
+  FROM rec
+)
+SELECT event_id, max(struct_pack(d := date_added, l := line)).d AS date_added,
+       max(struct_pack(d := date_added, l := line)).l AS line
+FROM cand WHERE event_id IS NOT NULL AND date_added IS NOT NULL GROUP BY event_id"""
+
+URL_LIST_SINK_SQL = ("WITH " + MANIFEST_URLS_SQL +
+                     "\nSELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS line_no, url FROM urls")
+
+SUMMARY_TEXT_SCAN_SQL = COUNTRY_MOOD_SQL + "\nSELECT band, country, tone, impact FROM summary"
+
+FEATURE_SEMI_JOIN_SQL = COUNTRY_MOOD_SQL + r"""
+SELECT feature_no, id FROM (
+  SELECT feature_no, json_extract_string(feature, '$.id') AS id FROM country_shapes WHERE json_valid(feature)
+) WHERE id IN (SELECT c.alpha3 FROM summary s JOIN country_codes c ON s.country = c.alpha2 WHERE s.band = 'avg')"""
+
 REFERENCE_SQL = {
     "validation_report": VALIDATION_REPORT_SQL,
     "valid_event_filter": VALID_EVENT_FILTER_SQL,
@@ -210,4 +285,16 @@ REFERENCE_SQL = {
     "manifest_count": MANIFEST_COUNT_SQL,
     "manifest_head": MANIFEST_HEAD_SQL,
     "threshold_split": THRESHOLD_SPLIT_SQL,
+    "event_quarantine": EVENT_QUARANTINE_SQL,
+    "event_projection": EVENT_PROJECTION_SQL,
+    "event_tsv_scan": EVENT_TSV_SCAN_SQL,
+    "country_observation_counts": COUNTRY_OBSERVATION_COUNTS_SQL,
+    "coordinate_pairs": COORDINATE_PAIRS_SQL,
+    "nearest_country": NEAREST_COUNTRY_SQL,
+    "enrich_countries": ENRICH_COUNTRIES_SQL,
+    "geocode_audit": GEOCODE_AUDIT_SQL,
+    "enriched_events_merge": ENRICHED_EVENTS_MERGE_SQL,
+    "url_list_sink": URL_LIST_SINK_SQL,
+    "summary_text_scan": SUMMARY_TEXT_SCAN_SQL,
+    "feature_semi_join": FEATURE_SEMI_JOIN_SQL,
 }
