@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.doubles import java_double_text
 from ..functions.text import TAB
 
 
@@ -28,8 +29,8 @@ def write_event_tsv(records: DataFrame, path: str, fields_col: str = "fields") -
 
 def summary_tuple(country: str = "country", tone: str = "tone", impact: str = "impact") -> F.Column:
     """'(CC,tone,impact)' with Java's double text (shortest round-trip digits, E notation)."""
-    return F.concat(F.lit("("), F.col(country), F.lit(","), F.col(tone).cast("string"),
-                    F.lit(","), F.col(impact).cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), F.col(country), F.lit(","), java_double_text(tone),
+                    F.lit(","), java_double_text(impact), F.lit(")"))
 
 
 def write_summary_text(summary: DataFrame, path: str,
