@@ -261,6 +261,16 @@ SELECT feature_no, id FROM (
   SELECT feature_no, json_extract_string(feature, '$.id') AS id FROM country_shapes WHERE json_valid(feature)
 ) WHERE id IN (SELECT c.alpha3 FROM summary s JOIN country_codes c ON s.country = c.alpha2 WHERE s.band = 'avg')"""
 
+ROOT_WEIGHT_SQL = "WITH " + SCORED_SQL + "\nSELECT file, line_no, pow(1.0e0, r) AS root_weight FROM typed"
+
+DROP_BLANK_COUNTRY_SQL = COUNTRY_MOOD_SQL + "\nSELECT band, country, n, tone, impact FROM summary WHERE country <> ''"
+
+# Legend '<band> <label>' and palette of each band and absolute bucket with countries.
+BUCKET_LEGEND_SQL = BUCKET_ABSOLUTE_SQL.replace(
+    "SELECT band, country, tone, bucket FROM bucketed WHERE bucket IS NOT NULL",
+    "SELECT DISTINCT band, bucket, band || ' ' || ['muy malo', 'malo', 'bueno', 'muy bueno'][bucket + 1] AS legend, "
+    "['OrRd', 'YlGn', 'PuBu', 'RdPu'][bucket + 1] AS palette FROM bucketed WHERE bucket IS NOT NULL")
+
 REFERENCE_SQL = {
     "validation_report": VALIDATION_REPORT_SQL,
     "valid_event_filter": VALID_EVENT_FILTER_SQL,
@@ -297,4 +307,7 @@ REFERENCE_SQL = {
     "url_list_sink": URL_LIST_SINK_SQL,
     "summary_text_scan": SUMMARY_TEXT_SCAN_SQL,
     "feature_semi_join": FEATURE_SEMI_JOIN_SQL,
+    "root_weight": ROOT_WEIGHT_SQL,
+    "drop_blank_country": DROP_BLANK_COUNTRY_SQL,
+    "bucket_legend": BUCKET_LEGEND_SQL,
 }

@@ -366,3 +366,23 @@ def world_mood_maps(spark: SparkSession, folder: str) -> DataFrame:
     return run_world_mood_maps(spark, f"{f}/feed_manifest.parquet", f"{f}/event_archives.parquet",
                                f"{f}/places.parquet", f"{f}/country_codes.parquet",
                                f"{f}/country_shapes.parquet", work_dir(spark, "world-mood-maps"))
+
+
+def root_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """The root-event weight of every valid record (1.0 with the published base of 1)."""
+    from .functions.scoring import root_weight as weight
+    ev = event_projection(event_lines(spark, folder))
+    return ev.select("file", "line_no", weight("is_root").alias("root_weight"))
+
+
+def drop_blank_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The band summary without the blank country, the rows that can be mapped."""
+    return buckets.drop_blank_country(summary(spark, folder))
+
+
+def bucket_legend(spark: SparkSession, folder: str) -> DataFrame:
+    """Legend text and colour palette of every band and absolute bucket that holds countries."""
+    from .functions import labels
+    keys = buckets.bucket_absolute(summary(spark, folder)).select("band", "bucket").distinct()
+    return keys.select("band", "bucket", labels.legend("band", "bucket").alias("legend"),
+                       labels.bucket_palette("bucket").alias("palette"))
