@@ -11,7 +11,8 @@ import argparse
 from .session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, stop: bool = True) -> None:
+    """Run one job; ``stop=False`` leaves the session running for the caller."""
     p = argparse.ArgumentParser(prog="worldtone")
     p.add_argument("--master", default=None, help="Spark master (defaults to spark-submit's)")
     sub = p.add_subparsers(dest="job", required=True)
@@ -71,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         from .plans.world_mood_maps import run_world_mood_maps
         run_world_mood_maps(spark, a.manifest, a.archives, a.places, a.codes, a.shapes, a.output,
                             shapes_format=a.shapes_format)
-    spark.stop()
+    if stop:
+        spark.stop()
 
 
 if __name__ == "__main__":
