@@ -32,3 +32,21 @@ def test_command_line_country_mood_and_maps(spark, data_dir):
     main(["map-layers", "--summary", f"{out}/mood/summary", "--codes", f"{folder}/country_codes.parquet",
           "--shapes", f"{folder}/country_shapes.parquet", "--shapes-format", "table", "--output", f"{out}/maps"], stop=False)
     assert os.path.isdir(f"{out}/maps/layers") and os.path.isdir(f"{out}/maps/buckets_csv")
+
+
+def test_indicator_layers_job(spark, data_dir):
+    import json
+    folder = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="worldtone-ind-")
+    # made-up indicator values for the test
+    with open(f"{out}/ind.csv", "w") as fh:
+        fh.write("State,Unemployment\nUSA,0.5\nFRA,1.5\nusa,2.0\nIND,\nIND,1.0\nXXX,3.0\nFRA,1.5\n")
+    main(["indicator-layers", "--csv", f"{out}/ind.csv", "--shapes", f"{folder}/country_shapes.parquet",
+          "--shapes-format", "table", "--output", f"{out}/ind"], stop=False)
+    docs = {}
+    for dp, _, files in os.walk(f"{out}/ind/layers"):
+        for f in files:
+            if f.startswith("part-") and os.path.getsize(os.path.join(dp, f)):
+                docs[os.path.basename(dp)] = json.loads(open(os.path.join(dp, f)).read())
+    ids = {k: sorted(x["id"] for x in v["features"]) for k, v in docs.items()}
+    assert ids == {"layer=1": ["FRA", "FRA"], "layer=2": ["IND", "USA"]}

@@ -36,6 +36,13 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
     s.add_argument("--shapes-format", default="geojson", choices=["geojson", "table"])
     s.add_argument("--output", required=True)
 
+    s = sub.add_parser("indicator-layers", help="indicator CSV -> two GeoJSON layers around a threshold")
+    s.add_argument("--csv", required=True)
+    s.add_argument("--shapes", required=True)
+    s.add_argument("--shapes-format", default="geojson", choices=["geojson", "table"])
+    s.add_argument("--threshold", type=float, default=1.0)
+    s.add_argument("--output", required=True)
+
     s = sub.add_parser("quarantine", help="event lines -> clean and quarantine tables")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
@@ -61,6 +68,9 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
     elif a.job == "map-layers":
         from .plans.maps import run_map_layers
         print(run_map_layers(spark, a.summary, a.codes, a.shapes, a.output, a.shapes_format))
+    elif a.job == "indicator-layers":
+        from .plans.maps import run_indicator_layers
+        print(run_indicator_layers(spark, a.csv, a.shapes, a.output, a.threshold, a.shapes_format))
     elif a.job == "quarantine":
         from .plans.quality import run_quarantine
         print(run_quarantine(spark, a.input, a.output))
