@@ -20,6 +20,7 @@ from .text import col_of
 
 
 def java_text(x: float | None) -> str | None:
+    """Java's text of one double (None stays None)."""
     if x is None:
         return None
     if math.isnan(x):

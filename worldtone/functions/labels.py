@@ -14,10 +14,12 @@ BUCKET_PALETTES = ["OrRd", "YlGn", "PuBu", "RdPu"]
 
 
 def bucket_label(bucket: str | Column) -> Column:
+    """Legend label of a bucket number."""
     return F.get(F.array(*[F.lit(x) for x in BUCKET_LABELS]), col_of(bucket))
 
 
 def bucket_palette(bucket: str | Column) -> Column:
+    """Colour palette name of a bucket number."""
     return F.get(F.array(*[F.lit(x) for x in BUCKET_PALETTES]), col_of(bucket))
 
 

@@ -18,6 +18,7 @@ _INTEGER = "^[+-]?[0-9]+\\z"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -32,6 +33,7 @@ def split_fields(c: str | Column) -> Column:
 
 
 def strip_trailing_tabs(c: str | Column) -> Column:
+    """Drop every trailing tab (the trailing empty fields)."""
     return F.regexp_replace(col_of(c), _TRAILING_TABS, "")
 
 
@@ -47,6 +49,7 @@ def int_field(c: str | Column) -> Column:
 
 
 def long_field(c: str | Column) -> Column:
+    """A strict 64-bit integer, else null."""
     c = col_of(c)
     return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
 
@@ -57,6 +60,7 @@ def double_field(c: str | Column) -> Column:
 
 
 def is_finite(c: str | Column) -> Column:
+    """Not null, not NaN and not infinite."""
     c = col_of(c)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 

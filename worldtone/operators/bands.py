@@ -47,14 +47,17 @@ def with_cutoffs(obs: DataFrame, key: str = "country", fraction: float = BAND_FR
 
 
 def in_best() -> F.Column:
+    """tone >= high_cut."""
     return F.col("tone") >= F.col("high_cut")
 
 
 def in_worst() -> F.Column:
+    """tone <= low_cut."""
     return F.col("tone") <= F.col("low_cut")
 
 
 def in_middle() -> F.Column:
+    """low_cut <= tone <= high_cut."""
     return (F.col("tone") >= F.col("low_cut")) & (F.col("tone") <= F.col("high_cut"))
 
 

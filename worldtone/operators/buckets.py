@@ -19,6 +19,7 @@ STOP_COUNT = 6
 
 
 def absolute_bucket(tone: str = "tone", edges=ABSOLUTE_EDGES) -> Column:
+    """Bucket 0-3 of a tone between fixed edges (last interval closed), null outside or NaN."""
     t = F.col(tone)
     e = [F.lit(float(x)) for x in edges]
     expr = None
@@ -30,6 +31,7 @@ def absolute_bucket(tone: str = "tone", edges=ABSOLUTE_EDGES) -> Column:
 
 
 def drop_blank_country(summary: DataFrame, key: str = "country") -> DataFrame:
+    """Summary rows of real country codes (the blank code cannot be mapped)."""
     return summary.filter(F.col(key) != "")
 
 
@@ -60,6 +62,7 @@ def relative_edges(mapped: DataFrame, tone: str = "tone") -> DataFrame:
 
 
 def relative_bucket(tone: str = "tone", edges: str = "edges", include_max: bool = False) -> Column:
+    """Bucket 0-3 of a tone between a row's five edges; the top edge only with ``include_max``."""
     t = F.col(tone)
     e = [F.get(F.col(edges), i) for i in range(5)]
     expr = None

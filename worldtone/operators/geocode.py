@@ -52,6 +52,7 @@ def coordinate_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def usable_point(lat: str = "lat", lon: str = "lon") -> F.Column:
+    """Both coordinates are finite numbers."""
     return is_finite(F.col(lat)) & is_finite(F.col(lon))
 
 
@@ -183,6 +184,7 @@ def attach_codes(records: DataFrame, lookup: DataFrame, roles=ROLES,
 
 
 def role_coordinates(fields: str = "fields") -> list:
+    """(lat, lon) columns of the three located roles of a record."""
     cols = []
     for role, la, lo, _ in ROLES:
         cols += [double_field(field(fields, la)).alias(f"{role}_lat"),

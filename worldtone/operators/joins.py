@@ -42,6 +42,7 @@ def measure(df: DataFrame) -> tuple[int, int]:
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
              max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` is within both broadcast limits."""
     rows, size = measure(df)
     return rows <= max_rows and size <= max_bytes
 

@@ -66,5 +66,6 @@ def bind_shapes(rows: DataFrame, features: DataFrame, key: str = "alpha3") -> Da
 
 
 def with_legend(rows: DataFrame) -> DataFrame:
+    """Add the legend text and colour palette of each row's bucket."""
     return (rows.withColumn("legend", labels.legend("band", "bucket"))
             .withColumn("palette", labels.bucket_palette("bucket")))

@@ -33,6 +33,7 @@ def manifest_filter(manifest: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def url_names(urls: DataFrame) -> DataFrame:
+    """Add the archive file name (text after the last '/') of each URL."""
     return urls.withColumn("name", url_basename("url"))
 
 

@@ -29,21 +29,25 @@ def project_events(records: DataFrame, keys: list[str], fields: str = "fields")
 
 
 def event_projection(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed measures of the valid records of ``lines``."""
     keys = [c for c in lines.columns if c != line_col]
     return project_events(valid_records(lines, line_col), keys)
 
 
 def with_impact(events: DataFrame, **params) -> DataFrame:
+    """Add the impact score of each typed event."""
     return events.withColumn("impact", scoring.impact_score(
         "is_root", "goldstein", "num_mentions", "num_sources", "num_articles", **params))
 
 
 def with_mention_weight(events: DataFrame, **params) -> DataFrame:
+    """Add the mention weight of each typed event."""
     return events.withColumn("weight", scoring.mention_weight(
         "num_mentions", "num_articles", "num_sources", **params))
 
 
 def scored_events(lines: DataFrame, line_col: str = "line", **params) -> DataFrame:
+    """Valid records typed and scored."""
     return with_impact(event_projection(lines, line_col), **params)
 
 

@@ -30,6 +30,7 @@ def shape_ok(fields: str = "fields") -> Column:
 
 
 def tone_ok(fields: str = "fields") -> Column:
+    """Field 34 parses as a finite number."""
     return is_finite(double_field(field(fields, TONE)))
 
 
@@ -55,6 +56,7 @@ def valid_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def with_reason(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines with their field list and validation reason."""
     return with_fields(lines, line_col).withColumn("reason", reason())
 
 

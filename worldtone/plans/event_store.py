@@ -16,6 +16,7 @@ from ..operators.store import STORE_COLUMNS, merge_events
 
 
 def latest_store(spark: SparkSession, store_path: str) -> tuple[DataFrame | None, int]:
+    """The newest store snapshot and its version (None, 0 before the first merge)."""
     try:
         snaps = spark.read.parquet(store_path)
     except AnalysisException:

@@ -28,6 +28,7 @@ RECORD_KEYS = ["archive", "member", "line_no"]
 
 
 def selected_archives(manifest: DataFrame, archives: DataFrame) -> DataFrame:
+    """Stored archives whose file name matches a selected export URL."""
     names = selected_names(manifest_filter(manifest))
     listed = archives.withColumn("archive", F.substring_index("path", "/", -1))
     return join_checked(listed, names, ["archive"], "left_semi").drop("archive")

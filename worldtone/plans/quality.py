@@ -18,4 +18,5 @@ def run_quarantine(spark: SparkSession, input_path: str, output_path: str) -> di
 
 
 def report(lines: DataFrame) -> DataFrame:
+    """Number of lines per validation outcome."""
     return validation_report(lines)

@@ -25,6 +25,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def start_archive_stream(spark: SparkSession, archive_dir: str, manifest: DataFrame, places: DataFrame,
                          output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          skip_lines: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start ingesting ZIP files arriving in ``archive_dir``; returns the running query."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip"))
     if max_files_per_trigger:

@@ -12,6 +12,7 @@ MANIFEST_SCHEMA = "line_no bigint, line string"
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``root``."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 

@@ -13,6 +13,7 @@ from .common import EVENT_LINES_SCHEMA, latest_snapshot, snapshot_path
 
 def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
+    """Event-line files arriving in ``source_dir`` as a stream of (file, line_no, line)."""
     reader = spark.readStream.schema(EVENT_LINES_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -68,4 +69,5 @@ def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: s
 
 
 def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The summary table written by the latest micro-batch."""
     return latest_snapshot(spark, output_dir)

@@ -34,34 +34,42 @@ OBS_KEYS = ["file", "line_no", "role", "country"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw table of the folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched event lines (file, line_no, line), spread over the cores when stored narrowly."""
     return spread(table(spark, folder, "event_lines").select("file", "line_no", "line"))
 
 
 def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed manifest as numbered lines."""
     return table(spark, folder, "feed_manifest").select("line_no", "line")
 
 
 def event_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ZIP archives (path, content)."""
     return spread(table(spark, folder, "event_archives").select("path", "content"))
 
 
 def places(spark: SparkSession, folder: str) -> DataFrame:
+    """The gazetteer: place_id, lat, lon, country_code."""
     return table(spark, folder, "places")
 
 
 def country_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ISO alpha-2 to alpha-3 code map."""
     return table(spark, folder, "country_codes").select("alpha2", "alpha3")
 
 
 def shape_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsable country shapes: id, name, iso_a3 and geometry text."""
     return layers.parse_features(table(spark, folder, "country_shapes"))
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The band summary of the folder's event lines."""
     return mood.country_mood(event_lines(spark, folder))
 
 
@@ -73,6 +81,7 @@ def country_mood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tone and impact per band and country (the band summary)."""
     return summary(spark, folder)
 
 
@@ -82,11 +91,13 @@ def sampled_country_mood(spark: SparkSession, folder: str, fraction: float = 0.1
 
 
 def country_tone_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest tone and observation count per country."""
     obs = observations(event_lines(spark, folder), with_scores=False)
     return bands.tone_ranges(obs).select("country", "lo", "hi", "n")
 
 
 def tone_range_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation with its country's tone range and both band cut-offs."""
     obs = observations(event_lines(spark, folder), with_scores=False)
     return bands.with_cutoffs(obs).select(*OBS_KEYS, "tone", "lo", "hi", "low_cut", "high_cut")
 
@@ -97,18 +108,22 @@ def _band(spark: SparkSession, folder: str, band: str) -> DataFrame:
 
 
 def band_best(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations in their country's top 5% of its tone range."""
     return _band(spark, folder, bands.BEST)
 
 
 def band_worst(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations in their country's bottom 5% of its tone range."""
     return _band(spark, folder, bands.WORST)
 
 
 def band_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations in their country's middle 90% of its tone range (the avg band)."""
     return _band(spark, folder, bands.MIDDLE)
 
 
 def country_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid event's tone and impact once per actor1/actor2/action country."""
     return observations(event_lines(spark, folder)).select(*OBS_KEYS, "tone", "impact")
 
 
@@ -118,23 +133,28 @@ def country_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_projection_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scoring measures and country codes of the valid records."""
     return event_projection(event_lines(spark, folder))
 
 
 def valid_event_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with 64 fields (trailing empties aside) and all scoring fields present."""
     return validation.shape_filter(event_lines(spark, folder)).select("file", "line_no")
 
 
 def impact_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Impact score of every valid record."""
     return scored_events(event_lines(spark, folder)).select("file", "line_no", "impact")
 
 
 def mention_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Mention weight (mentions per article to a power of sources) of every valid record."""
     ev = with_mention_weight(event_projection(event_lines(spark, folder)))
     return ev.select("file", "line_no", "weight")
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of event lines per validation outcome."""
     return validation.validation_report(event_lines(spark, folder))
 
 
@@ -146,6 +166,7 @@ def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event line split on tabs, empty fields kept."""
     return tsv_scan(event_lines(spark, folder))
 
 
@@ -159,6 +180,7 @@ def enriched_events_merge(spark: SparkSession, folder: str) -> DataFrame:
 # ---- geocoding ---------------------------------------------------------------------
 
 def coordinate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The three (lat, lon) locations of every record with at least 61 fields."""
     return geocode.coordinate_pairs(event_lines(spark, folder))
 
 
@@ -171,79 +193,95 @@ def approx_distinct_points(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def nearest_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest gazetteer place and its country for every distinct event coordinate."""
     return geocode.nearest_country(event_lines(spark, folder), places(spark, folder))
 
 
 def enrich_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The three country codes of every record recomputed from its coordinates."""
     return geocode.enrich_countries(event_lines(spark, folder), places(spark, folder))
 
 
 def geocode_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each stored action code disagrees with the nearest place."""
     return geocode.geocode_audit(event_lines(spark, folder), places(spark, folder))
 
 
 # ---- buckets and map layers -------------------------------------------------------
 
 def bucket_absolute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's mean band tone in one of four fixed tone buckets."""
     return buckets.bucket_absolute(summary(spark, folder)).select("band", "country", "tone", "bucket")
 
 
 def bucket_country_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean impact summed per band, absolute bucket and country."""
     return buckets.bucket_country_sum(summary(spark, folder)).select("band", "bucket", "country", "value")
 
 
 def iso_alpha3_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Alpha-3 code of each summary row, null where the code has none (the report)."""
     return layers.iso_alpha3(summary(spark, folder), country_codes(spark, folder)).select(
         "band", "country", "alpha3")
 
 
 def relative_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Five equally spaced tone edges over each band's mapped countries."""
     mapped = layers.mapped_summary(summary(spark, folder), country_codes(spark, folder))
     return buckets.relative_edges(mapped)
 
 
 def bucket_relative(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mapped country in one of four buckets spanning its band's tone range."""
     b = maps.relative_buckets(summary(spark, folder), country_codes(spark, folder))
     return b.select("band", "alpha3", "tone", "bucket")
 
 
 def color_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Six colour stops over the mean impacts of each band's relative bucket."""
     b = maps.relative_buckets(summary(spark, folder), country_codes(spark, folder))
     return buckets.color_stops(b)
 
 
 def feature_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes of the countries mapped in the avg band."""
     avg = summary(spark, folder).filter(F.col("band") == bands.MIDDLE)
     mapped = layers.mapped_summary(avg, country_codes(spark, folder))
     return layers.feature_semi_join(shape_features(spark, folder), mapped).select("feature_no", "id")
 
 
 def layer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mapped country's band value bound to its shape geometry."""
     return maps.layer_join(summary(spark, folder), country_codes(spark, folder),
                            shape_features(spark, folder))
 
 
 def absolute_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute-bucket map layer rows with legend, palette and geometry."""
     return maps.absolute_layers(summary(spark, folder), country_codes(spark, folder),
                                 shape_features(spark, folder))
 
 
 def relative_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative-bucket map layer rows with colour stops, legend, palette and geometry."""
     return maps.relative_layers(summary(spark, folder), country_codes(spark, folder),
                                 shape_features(spark, folder))
 
 
 def relative_layers_with_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Relative layers where each band's highest-tone country stays in the top bucket."""
     return maps.relative_layers(summary(spark, folder), country_codes(spark, folder),
                                 shape_features(spark, folder), include_max=True)
 
 
 def threshold_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator rows split into layer 1 (above 1) and layer 2 (at or below 1)."""
     ind = table(spark, folder, "indicator_rows").select("state", "unemployment")
     return buckets.threshold_split(ind).select("state", "unemployment", "layer")
 
 
 def indicator_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator layers bound to the shapes whose id equals the state code."""
     ind = table(spark, folder, "indicator_rows").select("state", "unemployment")
     return maps.indicator_layers(ind, shape_features(spark, folder))
 
@@ -269,12 +307,14 @@ def summary_text_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bucket_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the CODE_COUNTRY,VAL files per band and bucket; returns the rows read back."""
     out = work_dir(spark, "bucket-csv")
     write_bucket_csv(buckets.bucket_country_sum(summary(spark, folder)), out)
     return read_bucket_csv(spark, out)
 
 
 def geojson_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one FeatureCollection per layer; returns each document's ids as read back."""
     out = work_dir(spark, "layers")
     staged = work_dir(spark, "layer-rows")
     rows = maps.map_layer_rows(summary(spark, folder), country_codes(spark, folder),
@@ -285,6 +325,7 @@ def geojson_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_list_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the export URL list in manifest order; returns it read back, numbered."""
     out = work_dir(spark, "url-list")
     write_url_list(manifest.manifest_filter(feed_manifest(spark, folder)), out)
     back = numbered_lines(spark, out)
@@ -294,22 +335,27 @@ def url_list_sink(spark: SparkSession, folder: str) -> DataFrame:
 # ---- manifest ------------------------------------------------------------------------
 
 def manifest_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Export archive URLs of the manifest lines."""
     return manifest.manifest_filter(feed_manifest(spark, folder))
 
 
 def url_basename(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive file name of each export URL."""
     return manifest.url_names(manifest.manifest_filter(feed_manifest(spark, folder)))
 
 
 def manifest_head(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first ten export URLs in manifest order."""
     return manifest.manifest_head(manifest.manifest_filter(feed_manifest(spark, folder)), n)
 
 
 def manifest_count(spark: SparkSession, folder: str, max_files: int = 100) -> DataFrame:
+    """Listed export URLs and how many a cap of 100 files admits."""
     return manifest.manifest_count(manifest.manifest_filter(feed_manifest(spark, folder)), max_files)
 
 
 def manifest_checksum_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and MD5 check of every listed export archive."""
     arcs = table(spark, folder, "event_archives").select("path", "length", "content")
     return manifest.checksum_check(feed_manifest(spark, folder), arcs)
 
@@ -317,6 +363,7 @@ def manifest_checksum_check(spark: SparkSession, folder: str) -> DataFrame:
 # ---- archives ------------------------------------------------------------------------
 
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member line of every readable stored archive."""
     return arch.archive_lines(event_archives(spark, folder))
 
 
@@ -326,19 +373,23 @@ def archive_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Member lines with a flag for removed invalid UTF-8 bytes."""
     return arch.clean_lines(event_archives(spark, folder))
 
 
 def skip_first_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Member lines without the first line of each member."""
     return members.skip_first_lines(arch.archive_lines(event_archives(spark, folder)))
 
 
 def min_arity_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Member lines (after the first) with at least 61 tab-separated fields."""
     lines = members.skip_first_lines(arch.archive_lines(event_archives(spark, folder)))
     return members.min_arity_filter(lines)
 
 
 def member_cap(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Lines (after the first) of the first five members in (archive, member) order."""
     lines = arch.archive_lines(event_archives(spark, folder))
     return members.skip_first_lines(members.member_cap(lines, n))
 
@@ -355,6 +406,7 @@ def merge_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched records from the manifest, the archives and the gazetteer."""
     return ingest.ingest_events(feed_manifest(spark, folder), event_archives(spark, folder),
                                 places(spark, folder))
 
