@@ -121,7 +121,11 @@ def _best_in_block(pending: DataFrame, pl: DataFrame, c: float, broadcast_block:
 
 def nearest_places(points: DataFrame, places: DataFrame,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """(lat, lon, place_id, country_code, dist) for every distinct usable point of ``points``."""
+    """(lat, lon, place_id, country_code, dist) for every distinct usable point of ``points``.
+
+    The result is a union of written per-level tables, so it can be measured and
+    joined without recomputing the search.
+    """
     pts = materialize(points.select("lat", "lon").filter(usable_point()).distinct(), "points")
     pl = materialize(prepare_places(places), "places")
     n_places, place_bytes = measure(pl)
@@ -205,7 +209,7 @@ def geocode_records(records: DataFrame, places: DataFrame,
     for role, *_ in ROLES:
         p = records.select(F.col(f"{role}_lat").alias("lat"), F.col(f"{role}_lon").alias("lon"))
         pts = p if pts is None else pts.unionByName(p)
-    lookup = materialize(nearest_places(pts, places, max_broadcast_rows), "lookup")
+    lookup = nearest_places(pts, places, max_broadcast_rows)
     return attach_codes(records, lookup, max_broadcast_rows=max_broadcast_rows)
 
 
@@ -226,7 +230,7 @@ def geocode_audit(lines: DataFrame, places: DataFrame, line_col: str = "line") -
                    double_field(field("fields", ACTION_LAT)).alias("lat"),
                    double_field(field("fields", ACTION_LON)).alias("lon"))
            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
-    lookup = materialize(nearest_places(rec, places).select("lat", "lon", "country_code"))
+    lookup = nearest_places(rec, places).select("lat", "lon", "country_code")
     joined = join_checked(rec, lookup, ["lat", "lon"], "left", materialized=True)
     differs = ~F.col("stored").eqNullSafe(F.col("country_code"))
     return joined.groupBy("stored").agg(F.count(F.lit(1)).alias("n"),
