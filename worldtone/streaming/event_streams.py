@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ..operators.bands import band_means_from_counts, tone_ranges
 from ..operators.observations import observations
@@ -47,18 +48,24 @@ def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: s
     """Keep the band summary current as lines arrive.
 
     A new extreme tone moves a country's cut-offs and can move earlier rows between
-    bands, so the summary cannot live in fixed-size state. Each batch stores its
-    observations compacted per (country, tone) under ``store_dir/batch_id=N``
-    (overwritten on replay), then recomputes the summary from the store with the
-    same two-pass plan as the batch job and writes it as the batch's snapshot.
+    bands, so the summary cannot live in fixed-size state. The observations are
+    kept compacted per (country, tone): each batch merges its own rows into the
+    previous snapshot and writes the result as snapshot ``batch_id=N`` (overwritten
+    on replay; older snapshots are never read again), then recomputes the summary
+    from it with the batch job's two-pass plan and writes it as the batch's table.
     """
     obs = observations(read_event_stream(spark, source_dir, max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         compact = (batch.groupBy("country", "tone")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("impact").alias("impact_sum")))
+        previous = _snapshot_before(session, store_dir, batch_id)
+        if previous is not None:
+            compact = (previous.unionByName(compact).groupBy("country", "tone")
+                       .agg(F.sum("n").alias("n"), F.sum("impact_sum").alias("impact_sum")))
         compact.write.mode("overwrite").parquet(snapshot_path(store_dir, batch_id))
-        stored = batch.sparkSession.read.parquet(store_dir).drop("batch_id")
+        stored = session.read.parquet(snapshot_path(store_dir, batch_id))
         summary = band_means_from_counts(stored)
         summary.write.mode("overwrite").parquet(snapshot_path(output_dir, batch_id))
 
@@ -68,6 +75,19 @@ def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: s
     return writer.start()
 
 
+def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The newest complete snapshot written by an earlier batch, if any."""
+    try:
+        snaps = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    earlier = snaps.filter(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+
+
 def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The summary table written by the latest micro-batch."""
     return latest_snapshot(spark, output_dir)
