@@ -14,11 +14,13 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.store import STORE_COLUMNS, merge_events
 
+STORE_SCHEMA = "event_id bigint, date_added bigint, line string, version int"
+
 
 def latest_store(spark: SparkSession, store_path: str) -> tuple[DataFrame | None, int]:
     """The newest store snapshot and its version (None, 0 before the first merge)."""
     try:
-        snaps = spark.read.parquet(store_path)
+        snaps = spark.read.schema(STORE_SCHEMA).parquet(store_path)
     except AnalysisException:
         return None, 0
     version = snaps.agg(F.max("version")).first()[0]
@@ -35,4 +37,5 @@ def merge_into_store(spark: SparkSession, lines: DataFrame, store_path: str,
     nxt = version + 1
     merged.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(store_path)
     quarantine.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(quarantine_path)
-    return (spark.read.parquet(store_path).filter(F.col("version") == nxt).select(*STORE_COLUMNS))
+    return (spark.read.schema(STORE_SCHEMA).parquet(store_path)
+            .filter(F.col("version") == nxt).select(*STORE_COLUMNS))

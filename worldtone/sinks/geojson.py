@@ -40,9 +40,18 @@ def write_layers(rows: DataFrame, path: str, layer_cols: list[str], id_col: str
      .partitionBy(*layer_cols).text(path))
 
 
-def read_layer_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Per written document: its layer columns, number of features and sorted feature ids."""
+def read_layer_summary(spark: SparkSession, path: str, layer_types: dict[str, str] | None = None) -> DataFrame:
+    """Per written document: its layer columns, number of features and sorted feature ids.
+
+    ``layer_types`` names the layer columns and their types, so that a layer set
+    with no documents still reads back with those columns.
+    """
     raw = spark.read.option("basePath", path).text(path)
+    for name, kind in (layer_types or {}).items():
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast(kind))
+        else:
+            raw = raw.withColumn(name, F.col(name).cast(kind))
     ids = F.from_json("value", "struct<type:string, features: array<struct<id:string>>>")
     return raw.select("*", ids.alias("_doc")).select(
         *[c for c in raw.columns if c != "value"],

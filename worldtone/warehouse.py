@@ -321,7 +321,8 @@ def geojson_sink(spark: SparkSession, folder: str) -> DataFrame:
                                shape_features(spark, folder))
     rows.write.parquet(staged)
     write_layers(spark.read.parquet(staged), out, ["kind", "band", "bucket"], props=["value"])
-    return read_layer_summary(spark, out).select("kind", "band", "bucket", "n_features", "ids")
+    layer_types = {"kind": "string", "band": "string", "bucket": "int"}
+    return read_layer_summary(spark, out, layer_types).select("kind", "band", "bucket", "n_features", "ids")
 
 
 def url_list_sink(spark: SparkSession, folder: str) -> DataFrame:
