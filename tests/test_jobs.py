@@ -50,3 +50,17 @@ def test_indicator_layers_job(spark, data_dir):
                 docs[os.path.basename(dp)] = json.loads(open(os.path.join(dp, f)).read())
     ids = {k: sorted(x["id"] for x in v["features"]) for k, v in docs.items()}
     assert ids == {"layer=1": ["FRA", "FRA"], "layer=2": ["IND", "USA"]}
+
+
+def test_ingest_job_outputs_and_report(spark, sf001):
+    from worldtone.plans.ingest import run_ingest
+    out = tempfile.mkdtemp(prefix="worldtone-ingest-")
+    paths = run_ingest(spark, f"{sf001}/feed_manifest.parquet", f"{sf001}/event_archives.parquet",
+                       f"{sf001}/places.parquet", f"{out}/ingest")
+    records = spark.read.parquet(paths["records"])
+    assert sorted(records.collect()) == sorted(W.ingest_events(spark, sf001).collect())
+    tsv = sorted(r.value for r in spark.read.text(paths["tsv"]).collect())
+    assert tsv == sorted(r.line for r in records.collect())
+    report = {(r.archive, r.error.split(":")[0]) for r in spark.read.parquet(paths["report"]).collect()}
+    reasons = {reason for _, reason in report}
+    assert reasons == {"unreadable archive", "listed but missing"}
