@@ -64,3 +64,20 @@ def test_ingest_job_outputs_and_report(spark, sf001):
     report = {(r.archive, r.error.split(":")[0]) for r in spark.read.parquet(paths["report"]).collect()}
     reasons = {reason for _, reason in report}
     assert reasons == {"unreadable archive", "listed but missing"}
+
+
+def test_ingest_job_from_text_manifest_and_zip_folder(spark, sf001):
+    import duckdb
+    from worldtone.plans.ingest import run_ingest
+    work = tempfile.mkdtemp(prefix="worldtone-feed-")
+    con = duckdb.connect()
+    with open(f"{work}/manifest.txt", "w", newline="") as fh:
+        for (line,) in con.execute(f"select line from '{sf001}/feed_manifest.parquet' order by line_no").fetchall():
+            fh.write(line + "\n")
+    os.makedirs(f"{work}/zips")
+    for path, content in con.execute(f"select path, content from '{sf001}/event_archives.parquet'").fetchall():
+        with open(f"{work}/zips/{path.rsplit('/', 1)[-1]}", "wb") as fh:
+            fh.write(content)
+    paths = run_ingest(spark, f"{work}/manifest.txt", f"{work}/zips", f"{sf001}/places.parquet", f"{work}/out")
+    got = sorted(spark.read.parquet(paths["records"]).collect())
+    assert got == sorted(W.ingest_events(spark, sf001).collect())
