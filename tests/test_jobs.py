@@ -81,3 +81,35 @@ def test_ingest_job_from_text_manifest_and_zip_folder(spark, sf001):
     paths = run_ingest(spark, f"{work}/manifest.txt", f"{work}/zips", f"{sf001}/places.parquet", f"{work}/out")
     got = sorted(spark.read.parquet(paths["records"]).collect())
     assert got == sorted(W.ingest_events(spark, sf001).collect())
+
+
+def test_country_mood_from_gzip_text(spark, sf001):
+    import gzip
+
+    import duckdb
+    from tests.compare import same_rows
+    work = tempfile.mkdtemp(prefix="worldtone-tsv-")
+    con = duckdb.connect()
+    rows = con.execute(f"select file, line from '{sf001}/event_lines.parquet' order by file, line_no").fetchall()
+    by_file = {}
+    for file, line in rows:
+        by_file.setdefault(file.rsplit("/", 1)[-1], []).append(line)
+    for name, lines in by_file.items():
+        with gzip.open(f"{work}/{name}", "wt", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    main(["country-mood", "--input", work, "--format", "text", "--output", f"{work}/out"], stop=False)
+    got = spark.read.parquet(f"{work}/out/summary").collect()
+    ok, extra, missing = same_rows(got, W.country_mood(spark, sf001).collect())
+    assert ok, (extra, missing)
+
+
+def test_merge_store_command_is_idempotent(spark, sf001):
+    work = tempfile.mkdtemp(prefix="worldtone-store-")
+    args = ["merge-store", "--input", f"{sf001}/event_lines.parquet", "--store", f"{work}/store",
+            "--quarantine", f"{work}/rejects"]
+    main(args, stop=False)
+    main(args, stop=False)
+    snaps = spark.read.parquet(f"{work}/store")
+    v1 = sorted(snaps.filter("version = 1").drop("version").collect())
+    v2 = sorted(snaps.filter("version = 2").drop("version").collect())
+    assert v1 == v2 and len(v1) == W.enriched_events_merge(spark, sf001).count()
