@@ -54,3 +54,17 @@ def test_line_numbers_across_many_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(expected)
+
+
+def test_code_attachment_without_broadcast(spark, sf001):
+    from worldtone import warehouse as W
+    from worldtone.operators.geocode import attach_codes, nearest_places, role_coordinates
+    from worldtone.sources.events import with_fields
+    rec = (with_fields(W.event_lines(spark, sf001)).filter(F.size("fields") >= 61)
+           .select("file", "line_no", *role_coordinates()))
+    pts = rec.select(F.col("action_lat").alias("lat"), F.col("action_lon").alias("lon"))
+    lookup = nearest_places(pts, W.places(spark, sf001))
+    cols = ["file", "line_no", "actor1_cc", "actor2_cc", "action_cc"]
+    wide = attach_codes(rec, lookup, max_broadcast_rows=0).select(*cols).collect()
+    small = attach_codes(rec, lookup).select(*cols).collect()
+    assert sorted(wide) == sorted(small)

@@ -169,20 +169,30 @@ def attach_codes(records: DataFrame, lookup: DataFrame, roles=ROLES,
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``<role>_cc`` from a written lookup for each role's (``<role>_lat``, ``<role>_lon``); '' if none.
 
-    The lookup is counted once: it is broadcast to all three joins when small,
-    otherwise each join is a shuffle join salted against hot coordinates.
+    A lookup within the broadcast limits is broadcast to three joins. A larger one
+    would make three shuffles of the wide records, so instead each record gets an
+    id, its three coordinates become narrow (id, role, lat, lon) rows, those take
+    one salted join with the lookup (a hot coordinate is spread over tasks), are
+    regrouped per id, and join back to the records once.
     """
     lk = lookup.select("lat", "lon", "country_code")
-    small = is_small(lk, max_broadcast_rows)
-    out = records
-    for role, *_ in roles:
-        side = lk.select(F.col("lat").alias(f"{role}_lat"), F.col("lon").alias(f"{role}_lon"),
-                         F.col("country_code").alias(f"{role}_cc"))
-        keys = [f"{role}_lat", f"{role}_lon"]
-        if small:
-            out = out.join(F.broadcast(side), keys, "left")
-        else:
-            out = join_checked(out, side, keys, "left", max_broadcast_rows=0, materialized=True)
+    names = [role for role, *_ in roles]
+    if is_small(lk, max_broadcast_rows):
+        out = records
+        for role in names:
+            side = lk.select(F.col("lat").alias(f"{role}_lat"), F.col("lon").alias(f"{role}_lon"),
+                             F.col("country_code").alias(f"{role}_cc"))
+            out = out.join(F.broadcast(side), [f"{role}_lat", f"{role}_lon"], "left")
+    else:
+        keyed = materialize(records.withColumn("_rid", F.monotonically_increasing_id()), "keyed")
+        narrow = keyed.select("_rid", F.inline(F.array(*[
+            F.struct(F.lit(role).alias("role"), F.col(f"{role}_lat").alias("lat"),
+                     F.col(f"{role}_lon").alias("lon")) for role in names])))
+        coded = join_checked(narrow, lk, ["lat", "lon"], "left", max_broadcast_rows=0, materialized=True)
+        wide = coded.groupBy("_rid").agg(*[
+            F.max(F.when(F.col("role") == role, F.col("country_code"))).alias(f"{role}_cc") for role in names])
+        out = keyed.join(wide, "_rid", "left").drop("_rid")
+    for role in names:
         out = out.withColumn(f"{role}_cc", F.coalesce(F.col(f"{role}_cc"), F.lit("")))
     return out
 
