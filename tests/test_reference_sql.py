@@ -18,3 +18,16 @@ def test_query_equals_reference_sql(spark, request, which, name):
     got = getattr(W, FUNCTIONS.get(name, name))(spark, folder).collect()
     ok, extra, missing = same_rows(got, expected)
     assert ok, (name, extra, missing)
+
+
+@pytest.mark.parametrize("name", ["impact_score", "validation_report", "country_mood", "event_projection",
+                                  "enriched_events_merge"])
+def test_same_results_without_ansi_mode(spark, sf001, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = getattr(W, FUNCTIONS.get(name, name))(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    ok, extra, missing = same_rows(got, run_sql(duck(sf001), REFERENCE_SQL[name]))
+    assert ok, (name, extra, missing)
