@@ -52,3 +52,16 @@ def test_counts_form_matches_rows_form(spark):
         assert counts[band][0] == rows[band][0]
         assert counts[band][1] == pytest.approx(rows[band][1])
         assert counts[band][2] == pytest.approx(rows[band][2])
+
+
+def test_sampled_preview_is_a_tenth(spark, sf001):
+    from worldtone import warehouse as W
+    full = W.country_tone_range(spark, sf001).collect()
+    sampled = W.sampled_country_mood(spark, sf001).collect()
+    assert {r.country for r in sampled} <= {r.country for r in full}
+    total = sum(r.n for r in full)
+    # the middle and outer bands overlap only at cut-offs, so the avg band carries most observations
+    sampled_avg = sum(r.n for r in sampled if r.band == "avg")
+    assert 0.06 * total <= sampled_avg <= 0.14 * total
+    again = W.sampled_country_mood(spark, sf001).collect()
+    assert sorted((r.band, r.country, r.n) for r in again) == sorted((r.band, r.country, r.n) for r in sampled)
