@@ -65,8 +65,9 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.0,
     served: Column = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - start))
     passes = (queued.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
               .withColumn("finish", F.try_divide(start + F.col("size"), F.col("target"))).withColumn("served", served))
-    # Where a document is taken in part, its queue ends at virtual time 1.
-    merged = running_totals(passes, [], F.coalesce(F.least(F.col("finish"), F.lit(1.0)), F.lit(1.0)), ["finish", key, "row_in_source", "queue"],
+    # A document taken in part ends at virtual time 1. Those not taken count for nothing, wherever they stand.
+    place = F.when(F.col("served") > 0, F.least(F.col("finish"), F.lit(1.0))).otherwise(hash_fraction(F.lit("rest"), F.col(key)))
+    merged = running_totals(passes, [], place, ["finish", key, "row_in_source", "queue"],
                             {"mix_offset": F.col("served")}, rows * max_repeats)
     taken = F.greatest(F.lit(0), F.least(F.col("served"), F.lit(budget) - F.col("mix_offset"))).cast("long")
     return merged.withColumn("taken", taken).select(
