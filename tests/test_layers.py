@@ -3,7 +3,8 @@ import json
 from pyspark.sql import functions as F
 
 from worldtone import warehouse as W
-from worldtone.operators.layers import parse_features
+from worldtone.operators.layers import parse_features, unparsable_features
+from worldtone.sources.shapes import plain_numbers
 
 
 def test_features_parse_and_bad_json_is_dropped(spark):
@@ -42,3 +43,16 @@ def test_unmapped_codes_are_reported(spark, sf001):
     iso = W.iso_alpha3_join(spark, sf001)
     assert iso.filter(F.col("country") == "XK").filter(F.col("alpha3").isNull()).count() == \
         iso.filter(F.col("country") == "XK").count()
+
+
+def test_typed_numbers_are_repaired(spark, sf001):
+    table = W.table(spark, sf001, "country_shapes")
+    assert W.shape_features(spark, sf001).count() == table.count()
+    found = {r.feature_no: r.repairable for r in W.unparsable_features(spark, sf001).collect()}
+    assert found == {r.feature_no: True for r in table.collect() if "np.float64(" in r.feature}
+    # odd texts, made up for the test
+    texts = ['{"a": "np.float64(1)"}', '{"a": np.float64(-1.5e3)}', '{"a": NaN}', "{'a': 1}", '{"a": 1', '[1]', None]
+    plain = spark.createDataFrame([(t,) for t in texts], "t string").select(plain_numbers("t")).collect()
+    assert [r[0] for r in plain] == ['{"a": "np.float64(1)"}', '{"a": -1.5e3}', *texts[2:]]
+    odd = spark.createDataFrame(list(enumerate(texts)), "feature_no int, feature string")
+    assert {r.feature_no: r.repairable for r in unparsable_features(odd).collect()} == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}

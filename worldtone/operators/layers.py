@@ -6,19 +6,24 @@ a size-checked broadcast. Shapes are kept as raw GeoJSON geometry text.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..functions import labels
+from ..sources.shapes import plain_numbers
 from .joins import join_checked
 
 FEATURE_SCHEMA = "id string, properties map<string,string>, geometry string"
 
 
 def parse_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame:
-    """One row per parsable GeoJSON Feature: id (as text), name, iso_a3, geometry JSON text."""
+    """One row per GeoJSON Feature, typed numbers repaired: id (as text), name, iso_a3, geometry JSON text."""
     keys = [c for c in shapes.columns if c != feature_col]
-    parsed = shapes.select(*keys, F.from_json(F.col(feature_col), FEATURE_SCHEMA).alias("f"))
+    parsed = shapes.select(*keys, F.from_json(plain_numbers(feature_col), FEATURE_SCHEMA).alias("f"))
     return (parsed.filter(F.col("f.id").isNotNull() & F.col("f.geometry").isNotNull())
             .select(*keys, F.col("f.id").alias("id"),
                     F.col("f.properties").getItem("name").alias("name"),
@@ -26,15 +31,25 @@ def parse_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame
                     F.col("f.geometry").alias("geometry")))
 
 
-def feature_is_valid(feature_col: str = "feature") -> F.Column:
-    """True when the Feature text parses as JSON with an id and a geometry."""
-    f = F.from_json(F.col(feature_col), FEATURE_SCHEMA)
-    return f.getField("id").isNotNull() & f.getField("geometry").isNotNull()
+@F.pandas_udf(BooleanType())
+def is_json_object(texts: pd.Series) -> pd.Series:
+    """True for texts that are exactly one JSON object; NaN and infinities are no JSON."""
+    def reject(constant: str):
+        raise ValueError(constant)
+
+    def valid(text: str | None) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=reject), dict)
+        except (TypeError, ValueError, RecursionError):
+            return False
+
+    return texts.map(valid).astype(bool)
 
 
 def unparsable_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame:
-    """Features whose JSON has no readable id or geometry (reported, not mapped)."""
-    return shapes.filter(~feature_is_valid(feature_col))
+    """Features that are not valid JSON as stored; ``repairable`` if plain numbers make them valid."""
+    return (shapes.filter(~is_json_object(feature_col))
+            .withColumn("repairable", is_json_object(plain_numbers(feature_col))))
 
 
 def iso_alpha3(summary: DataFrame, codes: DataFrame, key: str = "country") -> DataFrame:

@@ -18,6 +18,7 @@ from .operators import bands, buckets, geocode, layers, manifest, members, valid
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
+from .operators.joins import materialize
 from .operators.sampling import sample_lines
 from .plans import country_mood as mood
 from .plans import event_store, ingest, maps, quality
@@ -64,13 +65,13 @@ def country_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shape_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsable country shapes: id, name, iso_a3 and geometry text."""
+    """Country shapes: id, name, iso_a3 and geometry text."""
     return layers.parse_features(table(spark, folder, "country_shapes"))
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The band summary of the folder's event lines."""
-    return mood.country_mood(event_lines(spark, folder))
+    """The band summary of the folder's event lines, written once: maps read its few hundred rows several times."""
+    return materialize(mood.country_mood(event_lines(spark, folder)), "summary")
 
 
 # ---- event lines: validation, scoring, bands -------------------------------------
@@ -87,7 +88,8 @@ def band_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_country_mood(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """The band summary of a reproducible 10% sample of the lines, for quick previews."""
-    return mood.country_mood(sample_lines(event_lines(spark, folder), fraction))
+    lines = table(spark, folder, "event_lines").select("file", "line_no", "line")
+    return mood.country_mood(spread(sample_lines(lines, fraction)))
 
 
 def country_tone_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +252,11 @@ def feature_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     return layers.feature_semi_join(shape_features(spark, folder), mapped).select("feature_no", "id")
 
 
+def unparsable_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Country shapes that are not valid JSON as stored, and whether plain numbers repair them."""
+    return layers.unparsable_features(table(spark, folder, "country_shapes").select("feature_no", "feature"))
+
+
 def layer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each mapped country's band value bound to its shape geometry."""
     return maps.layer_join(summary(spark, folder), country_codes(spark, folder),
