@@ -68,3 +68,15 @@ def test_code_attachment_without_broadcast(spark, sf001):
     wide = attach_codes(rec, lookup, max_broadcast_rows=0).select(*cols).collect()
     small = attach_codes(rec, lookup).select(*cols).collect()
     assert sorted(wide) == sorted(small)
+
+
+def test_line_numbers_survive_another_split_size(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("".join(f"line {i}\n" for i in range(1, 20001)))
+    lines = numbered_lines(spark, str(tmp_path))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        got = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 20000 and all(r.line == f"line {r.line_no}" for r in got)

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from worldtone.operators.store import merge_events
 from worldtone.plans.event_store import merge_into_store
 from tests.records import lines_df, record
@@ -43,3 +45,16 @@ def test_store_versions(spark):
     s1 = merge_into_store(spark, _lines(spark), os.path.join(root, "store"), os.path.join(root, "q"))
     s2 = merge_into_store(spark, _lines(spark), os.path.join(root, "store"), os.path.join(root, "q"))
     assert sorted(s1.collect()) == sorted(s2.collect())
+
+
+def test_interrupted_and_repeated_merges_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="worldtone-store-")
+    store, rejects = os.path.join(root, "store"), os.path.join(root, "q")
+    whole = sorted(merge_into_store(spark, _lines(spark), store, rejects).collect())
+    bad = spark.read.parquet(rejects).count()
+    # what a merge leaves behind that was stopped while it wrote version 2
+    half = spark.read.parquet(store).limit(1).drop("version").withColumn("version", F.lit(2))
+    half.write.mode("append").partitionBy("version").parquet(store)
+    again = merge_into_store(spark, _lines(spark), store, rejects)
+    assert sorted(again.collect()) == whole
+    assert spark.read.parquet(rejects).count() == bad

@@ -61,9 +61,9 @@ def checksum_check(manifest: DataFrame, archives: DataFrame, line_col: str = "li
                       F.get("tokens", 2).alias("url"))
               .withColumn("archive", url_basename("url")))
     names = listed.select("archive").distinct()
-    facts = (archives.select(url_basename("path").alias("archive"), "length", "content")
-             .join(names, "archive", "left_semi")
-             .select("archive", F.col("length").alias("_length"), F.md5("content").alias("_md5")))
+    # Checksums come first, so that no archive bytes are shuffled.
+    facts = (archives.select(url_basename("path").alias("archive"), F.col("length").alias("_length"), F.md5("content").alias("_md5"))
+             .join(names, "archive", "left_semi"))
     joined = join_checked(listed, facts, ["archive"], "left")
     size_ok = long_field("size") == F.col("_length")
     status = (F.when(F.col("_length").isNull(), F.lit("missing"))

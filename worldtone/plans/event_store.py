@@ -2,8 +2,10 @@
 
 The store is a Parquet folder of snapshots partitioned by ``version``; a merge
 reads the latest snapshot, folds in the new lines and appends the next version.
+A version counts once it is listed beside the store, in ``<store>_versions``, which is
+written last; what an interrupted merge left behind is ignored.
 Ineligible lines (no 64-bit integer id or no 14-digit DATEADDED) are appended to
-a quarantine folder tagged with the same version.
+a quarantine folder tagged with the same version, unless it holds them already.
 """
 
 from __future__ import annotations
@@ -17,15 +19,20 @@ from ..operators.store import STORE_COLUMNS, merge_events
 STORE_SCHEMA = "event_id bigint, date_added bigint, line string, version int"
 
 
-def latest_store(spark: SparkSession, store_path: str) -> tuple[DataFrame | None, int]:
-    """The newest store snapshot and its version (None, 0 before the first merge)."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or an empty table before it is first written."""
     try:
-        snaps = spark.read.schema(STORE_SCHEMA).parquet(store_path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None, 0
-    version = snaps.agg(F.max("version")).first()[0]
+        return spark.createDataFrame([], schema)
+
+
+def latest_store(spark: SparkSession, store_path: str) -> tuple[DataFrame | None, int]:
+    """The newest store snapshot and its version (None, 0 before the first merge)."""
+    version = _read(spark, f"{store_path.rstrip('/')}_versions", "version int").agg(F.max("version")).first()[0]
     if version is None:
         return None, 0
+    snaps = spark.read.schema(STORE_SCHEMA).parquet(store_path)
     return snaps.filter(F.col("version") == version).select(*STORE_COLUMNS), int(version)
 
 
@@ -34,8 +41,12 @@ def merge_into_store(spark: SparkSession, lines: DataFrame, store_path: str,
     """Merge ``lines`` (with a ``line`` column) and return the new snapshot as written."""
     store, version = latest_store(spark, store_path)
     merged, quarantine = merge_events(store, lines)
-    nxt = version + 1
+    started = _read(spark, store_path, STORE_SCHEMA).agg(F.max("version")).first()[0]
+    nxt = max(version, started or 0) + 1
     merged.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(store_path)
+    known = _read(spark, quarantine_path, "line string")
+    quarantine = quarantine.join(known, quarantine["line"].eqNullSafe(known["line"]), "left_anti")
     quarantine.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(quarantine_path)
+    spark.range(1).select(F.lit(nxt).alias("version")).write.mode("append").parquet(f"{store_path.rstrip('/')}_versions")
     return (spark.read.schema(STORE_SCHEMA).parquet(store_path)
             .filter(F.col("version") == nxt).select(*STORE_COLUMNS))
