@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialize as staged
 
-__all__ = ["staged", "table", "document_key", "drop_ids", "join_ids", "with_notes", "hash_fraction", "running_totals", "BROADCAST_IDS"]
+__all__ = ["staged", "table", "document_key", "drop_ids", "join_ids", "sized", "with_notes", "hash_fraction", "running_totals", "BROADCAST_IDS"]
 
 #: An id list is broadcast only up to this many rows (16 bytes each in memory, about 32 MB).
 BROADCAST_IDS = 2_000_000
@@ -29,10 +29,14 @@ def document_key() -> Column:
     return F.shiftleft(F.coalesce("doc_id", F.lit(0)).cast("long"), 16) + check
 
 
+def sized(notes: DataFrame) -> DataFrame:
+    """A written table of few narrow columns for a join: broadcast only if its counted rows are few."""
+    return F.broadcast(notes) if notes.count() <= BROADCAST_IDS else notes
+
+
 def join_ids(df: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Semi or anti join with a written id table, broadcast only when its counted rows are few."""
-    ids = ids.select(key)
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
+    return df.join(sized(ids.select(key)), key, how)
 
 
 def drop_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
