@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from worldtone.llm import decontamination, language, mixing, near_duplicates, sharding
 from worldtone.llm.queries import MIX_REPEATS, MIX_SHARE, SHARDS, SOURCE_WEIGHTS
-from worldtone.llm.tables import drop_ids, staged, table
+from worldtone.llm.tables import drop_ids, sized, staged, table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target shares: a document comes once for each pass that takes any of it."""
     mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MIX_REPEATS)
     passes = staged(mix.where("taken > 0").groupBy("doc_id").agg(F.max("pass").alias("last_pass")), "passes")
-    return docs.join(passes, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("last_pass")))).select(*docs.columns)
+    return docs.join(sized(passes), "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("last_pass")))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
