@@ -258,7 +258,7 @@ SUMMARY_TEXT_SCAN_SQL = COUNTRY_MOOD_SQL + "\nSELECT band, country, tone, impact
 
 FEATURE_SEMI_JOIN_SQL = COUNTRY_MOOD_SQL + r"""
 SELECT feature_no, id FROM (
-  SELECT feature_no, json_extract_string(feature, '$.id') AS id FROM country_shapes WHERE json_valid(feature)
+  SELECT feature_no, json_extract_string(regexp_replace(feature, 'np\.float64\(([-+.0-9eE]+)\)', '\1', 'g'), '$.id') AS id FROM country_shapes
 ) WHERE id IN (SELECT c.alpha3 FROM summary s JOIN country_codes c ON s.country = c.alpha2 WHERE s.band = 'avg')"""
 
 ROOT_WEIGHT_SQL = "WITH " + SCORED_SQL + "\nSELECT file, line_no, pow(1.0e0, r) AS root_weight FROM typed"
