@@ -43,6 +43,23 @@ def test_matches_brute_force(spark, seed):
         assert got[(a, b)] == int(np.flatnonzero(d == d.min())[0]), (a, b)
 
 
+def test_odd_coordinates_and_dense_clusters_stay_exact(spark):
+    rng = np.random.default_rng(7)
+    cluster = rng.normal([40, 100], 0.001, size=(3000, 2)).round(7)
+    plc = np.vstack([cluster, rng.uniform([-60, -180], [60, 180], size=(100, 2)).round(3), [[5e12, 0.0]]])
+    pts = np.vstack([rng.normal([40, 100], 0.002, size=(200, 2)).round(6), rng.uniform([-90, -180], [90, 180], size=(100, 2)).round(2),
+                     # a date and huge numbers in place of a latitude, made up for the test
+                     [[20260301120000.0, 3.0], [3.0, -20260301120000.0], [1e17, 1.0], [1e200, 1.0], [-1e17, -1e17]]])
+    rows = [(int(i), float(a), float(b), f"C{i % 7}") for i, (a, b) in enumerate(plc)]
+    for limit in (2_000_000, 0):
+        got = {(r.lat, r.lon): r.place_id for r in nearest_places(
+            _points(spark, [tuple(map(float, p)) for p in pts]), _places(spark, rows), limit).collect()}
+        with np.errstate(over="ignore"):
+            for a, b in {tuple(map(float, p)) for p in pts}:
+                d = np.sqrt((plc[:, 0] - a) ** 2 + (plc[:, 1] - b) ** 2)
+                assert got[(a, b)] == int(np.flatnonzero(d == d.min())[0]), (a, b)
+
+
 def test_warehouse_nearest_country_matches_brute_force(spark, sf001):
     import duckdb
     from worldtone import warehouse as W

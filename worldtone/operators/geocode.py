@@ -1,24 +1,19 @@
-"""Reverse geocoding as an exact nearest-neighbour join on a multi-level grid.
+"""Reverse geocoding as an exact nearest-neighbour join on a grid and a tree of cells.
 
 A point takes the country of the gazetteer place with the least Euclidean
 distance in degrees, sqrt(dlat^2 + dlon^2), with no wrap at +-180 and no
 cut-off; ties go to the lowest ``place_id``.
 
-Plan, per level with cell side ``c``:
+Plan:
 
-1. every place is copied into the 3x3 block of cells around its own cell;
-2. each unresolved distinct point equi-joins the places listed under its cell,
-   i.e. exactly the places in the 3x3 block around it;
-3. the best candidate is accepted when its distance is below ``c``: every place
-   outside the block is at least ``c`` away, so nothing unseen can be closer
-   (or tie);
-4. the rest move to the next level with a cell eight times larger.
+1. a grid is sized from the places alone, so that its cells mostly hold few places;
+2. each distinct point equi-joins the places in the 3x3 block of cells around it,
+   and its best candidate is accepted when its distance is below the cell side:
+   every place outside the block is at least that far away;
+3. the other points (far from all places, or among very many) descend a tree of
+   nested place cells, keeping only cells that can hold their nearest place.
 
-The nearest candidate is the minimum of (distance, place_id, country_code), one
-aggregate whose shuffle carries one partial row per point.
-
-The finest cell adapts to the gazetteer so that a cell holds few places, and
-the last level's block covers every place, so each point is resolved exactly.
+So neither an odd coordinate nor a dense cluster makes a point meet all places.
 Places sharing exact coordinates collapse to the lowest ``place_id`` first, as
 only it can win. Only distinct points are geocoded; results are joined back.
 """
@@ -27,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import double_field, field, is_finite
@@ -35,8 +30,14 @@ from ..sources.events import RAW_FIELDS, ROLES, with_fields
 from .joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, is_small, join_checked,
                     materialize, measure)
 
+#: The search grid's cells mostly hold up to this many places.
 MAX_PLACES_PER_CELL = 8
-LEVEL_GROWTH = 8.0
+#: A point meets at most this many places in the grid; fuller blocks are left to the tree.
+MAX_PLACES_PER_BLOCK = 128
+#: Cell sides are powers of four, so that cells nest exactly; this is the smallest exponent (about 1e-6 degrees).
+FINEST = -10
+#: The tree starts at the smallest cells of which there are up to this many.
+TOP_CELLS = 16
 _SAFETY = 1.0 - 1e-9
 
 
@@ -70,47 +71,37 @@ def prepare_places(places: DataFrame, id_col: str = "place_id", code_col: str =
             .select("plat", "plon", "p.place_id", "p.country_code"))
 
 
-def _finest_cell(places: DataFrame, n_places: int, extent: float) -> float:
-    """The largest candidate cell whose occupied cells mostly hold few places.
-
-    Candidates start at the mean place spacing and shrink by the level growth
-    factor; one aggregate over the places measures them all. The 90th percentile
-    of occupancy, not the maximum, decides: a tight cluster would otherwise force
-    tiny cells (and many levels) on every point.
-    """
-    start = max(math.sqrt(max(extent, 1e-9) ** 2 / max(n_places, 1)), 1e-6)
-    sizes = [start / LEVEL_GROWTH ** k for k in range(8)]
-    cells = places.select(F.explode(F.array(*[F.lit(c) for c in sizes])).alias("c"), "plat", "plon")
-    occ = (cells.groupBy("c", F.floor(F.col("plat") / F.col("c")).alias("ci"),
-                         F.floor(F.col("plon") / F.col("c")).alias("cj")).count()
-           .groupBy("c").agg(F.percentile_approx("count", 0.9).alias("p90")))
-    p90 = {r["c"]: r["p90"] for r in occ.collect()}
-    for c in sizes:
-        if p90.get(c, 0) <= MAX_PLACES_PER_CELL:
-            return c
-    return sizes[-1]
+def _cell_sizes(places: DataFrame) -> list:
+    """Per cell side, from small to large: number of used cells, and the 90th percentile and maximum of their places."""
+    reach = places.agg(F.max(F.greatest(F.abs("plat"), F.abs("plon")))).first()[0]
+    coarsest = min(max(math.ceil(math.log(max(reach, 1.0), 4)), 1), 26)
+    sides = F.array(*[F.lit(4.0 ** k) for k in range(FINEST, coarsest + 1)])
+    cells = places.select(F.explode(sides).alias("c"), "plat", "plon")
+    used = cells.groupBy("c", F.floor(F.col("plat") / F.col("c")), F.floor(F.col("plon") / F.col("c"))).count()
+    return (used.groupBy("c").agg(F.count(F.lit(1)).alias("cells"), F.percentile_approx("count", 0.9).alias("usual"),
+                                  F.max("count").alias("most")).orderBy("c").collect())
 
 
 def _block(pl: DataFrame, c: float) -> DataFrame:
-    """Each place copied into the 3x3 block of level-``c`` cells around its own cell."""
+    """The places in the 3x3 block of cells around each cell, except for blocks that hold too many."""
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    return (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
-            .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
-            .select("place_id", "plat", "plon", "country_code",
-                    (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
+    block = (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
+             .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
+             .select("place_id", "plat", "plon", "country_code",
+                     (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
+    few = block.groupBy("ci", "cj").count().filter(F.col("count") <= MAX_PLACES_PER_BLOCK)
+    return block.join(few, ["ci", "cj"], "left_semi")
 
 
-def _best_in_block(pending: DataFrame, pl: DataFrame, c: float, broadcast_block: bool) -> DataFrame:
+def _best_in_block(points: DataFrame, block: DataFrame, c: float) -> DataFrame:
     """(lat, lon, dist, place_id, country_code) of the nearest place in each point's 3x3 block.
 
     The minimum of (dist, place_id, country_code) orders by distance, then by the
     lowest place_id. The aggregate sorts each task's candidates locally and
     shuffles one partial row per point, never the candidate pairs. A point without
-    any candidate keeps a null distance and carries on to the next level.
+    any candidate keeps a null distance.
     """
-    block = _block(pl, c)
-    block = F.broadcast(block) if broadcast_block else block
-    cells = pending.select("lat", "lon", *_cell(c, "lat", "lon"))
+    cells = points.select("lat", "lon", *_cell(c, "lat", "lon"))
     dlat, dlon = F.col("lat") - F.col("plat"), F.col("lon") - F.col("plon")
     cand = cells.join(block, ["ci", "cj"], "left").select(
         "lat", "lon", F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"), "place_id",
@@ -119,44 +110,80 @@ def _best_in_block(pending: DataFrame, pl: DataFrame, c: float, broadcast_block:
             .select("lat", "lon", "b.dist", "b.place_id", "b.country_code"))
 
 
+def _tree_level(pl: DataFrame, parent: float | None, side: float | None) -> DataFrame:
+    """Cells of one side (None: single places) with their parent cell, bounding box and lowest place."""
+    up = _cell(parent, "plat", "plon") if parent else [F.lit(0).cast("bigint").alias("ci"), F.lit(0).cast("bigint").alias("cj")]
+    own = _cell(side, "plat", "plon") if side else [F.lit(0).cast("bigint").alias("ci"), F.lit(0).cast("bigint").alias("cj")]
+    rows = pl.select(*[c.alias(n) for c, n in zip(up, ("pi", "pj"))], *[c.alias(n) for c, n in zip(own, ("ni", "nj"))],
+                     "plat", "plon", F.struct("place_id", "country_code").alias("place"))
+    if side is None:
+        return rows.select("pi", "pj", "ni", "nj", F.col("plat").alias("south"), F.col("plat").alias("north"),
+                           F.col("plon").alias("west"), F.col("plon").alias("east"), "place")
+    return rows.groupBy("pi", "pj", "ni", "nj").agg(
+        F.min("plat").alias("south"), F.max("plat").alias("north"), F.min("plon").alias("west"),
+        F.max("plon").alias("east"), F.min("place").alias("place"))
+
+
+def _descend(points: DataFrame, pl: DataFrame, sizes: list, n_places: int, max_broadcast_rows: int) -> DataFrame:
+    """The nearest place of each point by a descent through nested cells of places.
+
+    At each level a point keeps the cells that may hold its nearest place: those
+    whose box begins no farther away than the end of the best box. Rounding is
+    monotone, so bounds computed like distances hold exactly. If both bounds of a box are
+    equal, all its places are equally far and the lowest one stands for them; a
+    point keeps one such box, so far points that tie with many places stay cheap.
+    Single places are such boxes, which leaves one row per point in the end.
+    """
+    top = next((i for i, s in enumerate(sizes) if s["cells"] <= TOP_CELLS), len(sizes) - 1)
+    bottom = max((i for i, s in enumerate(sizes[:top + 1]) if s["most"] <= MAX_PLACES_PER_CELL), default=0)
+    levels = [(s["c"], s["cells"]) for s in reversed(sizes[bottom:top + 1])] + [(None, n_places)]
+    point = Window.partitionBy("lat", "lon")
+    pairs = points.select("lat", "lon", F.lit(0).cast("bigint").alias("pi"), F.lit(0).cast("bigint").alias("pj")).repartition("lat", "lon")
+    parent = None
+    for side, rows in levels:
+        level = _tree_level(pl, parent, side)
+        pairs = pairs.join(F.broadcast(level) if rows <= max_broadcast_rows else level, ["pi", "pj"])
+        near = [F.greatest(F.col(low) - F.col(x), F.col(x) - F.col(high), F.lit(0.0))
+                for x, low, high in (("lat", "south", "north"), ("lon", "west", "east"))]
+        far = [F.greatest(F.abs(F.col(x) - F.col(low)), F.abs(F.col(x) - F.col(high)))
+               for x, low, high in (("lat", "south", "north"), ("lon", "west", "east"))]
+        bounds = pairs.select("lat", "lon", "ni", "nj", "place", *[
+            F.sqrt(a * a + b * b).alias(name) for name, (a, b) in (("near", near), ("dist", far))])
+        even = F.when(F.col("near") == F.col("dist"), F.struct("dist", "place"))
+        kept = bounds.withColumns({"best": F.min("dist").over(point), "even": even, "first": F.min(even).over(point)}).filter(
+            (F.col("near") <= F.col("best")) & (F.col("even").isNull() | (F.col("even") == F.col("first"))))
+        pairs = kept.select("lat", "lon", F.col("ni").alias("pi"), F.col("nj").alias("pj"), "dist", "place")
+        parent = side
+        if side is not None:
+            pairs = pairs.drop("dist", "place")
+    return pairs.select("lat", "lon", "dist", "place.place_id", "place.country_code")
+
+
 def nearest_places(points: DataFrame, places: DataFrame,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(lat, lon, place_id, country_code, dist) for every distinct usable point of ``points``.
 
-    The result is a union of written per-level tables, so it can be measured and
+    The result is a union of two written tables, so it can be measured and
     joined without recomputing the search.
     """
     pts = materialize(points.select("lat", "lon").filter(usable_point()).distinct(), "points")
     pl = materialize(prepare_places(places), "places")
     n_places, place_bytes = measure(pl)
-    schema = "lat double, lon double, place_id bigint, country_code string, dist double"
-    box = (pts.select(F.col("lat").alias("a"), F.col("lon").alias("b"), F.lit(1).alias("p"))
-           .unionByName(pl.select(F.col("plat").alias("a"), F.col("plon").alias("b"), F.lit(0).alias("p")))
-           .agg(F.min("a"), F.max("a"), F.min("b"), F.max("b"), F.max("p")).first())
-    if n_places == 0 or not box[4]:
-        return pts.sparkSession.createDataFrame([], schema)
-    broadcast_block = 9 * n_places <= max_broadcast_rows and 9 * place_bytes <= DEFAULT_BROADCAST_BYTES
-    extent = max(box[1] - box[0], box[3] - box[2], 1e-6)
-    diag = math.hypot(box[1] - box[0], box[3] - box[2])
-    c = _finest_cell(pl, n_places, extent)
-    resolved = []
-    pending = pts
-    while True:
-        last = c > 2.0 * diag + 1.0
-        best = materialize(_best_in_block(pending, pl, c, broadcast_block), "nearest")
-        near = F.col("dist") < F.lit(c * _SAFETY)
-        accepted = best.filter(F.col("dist").isNotNull() & (F.lit(last) | near))
-        resolved.append(accepted)
-        if last:
-            break
-        pending = best.filter(F.col("dist").isNull() | ~near).select("lat", "lon")
-        if pending.isEmpty():
-            break
-        c *= LEVEL_GROWTH
-    out = resolved[0]
-    for part in resolved[1:]:
-        out = out.unionByName(part)
-    return out.select("lat", "lon", "place_id", "country_code", "dist")
+    columns = ["lat", "lon", "place_id", "country_code", "dist"]
+    if n_places == 0:
+        return pts.sparkSession.createDataFrame([], "lat double, lon double, place_id bigint, country_code string, dist double")
+    sizes = _cell_sizes(pl)
+    c = max((s["c"] for s in sizes if s["usual"] <= MAX_PLACES_PER_CELL), default=sizes[0]["c"])
+    block = _block(pl, c)
+    if 9 * n_places <= max_broadcast_rows and 9 * place_bytes <= DEFAULT_BROADCAST_BYTES:
+        block = F.broadcast(block)
+    best = materialize(_best_in_block(pts, block, c), "nearest")
+    near = F.coalesce(F.col("dist") < F.lit(c * _SAFETY), F.lit(False))
+    found, pending = best.filter(near).select(*columns), best.filter(~near)
+    if pending.isEmpty():
+        return found
+    rest = materialize(_descend(pending, pl, sizes, n_places, max_broadcast_rows), "nearest")
+    return found.unionByName(rest.select(*columns))
 
 
 def nearest_country(lines: DataFrame, places: DataFrame, line_col: str = "line") -> DataFrame:

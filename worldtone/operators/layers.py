@@ -20,11 +20,13 @@ from .joins import join_checked
 FEATURE_SCHEMA = "id string, properties map<string,string>, geometry string"
 
 
-def parse_features(shapes: DataFrame, feature_col: str = "feature") -> DataFrame:
-    """One row per GeoJSON Feature, typed numbers repaired: id (as text), name, iso_a3, geometry JSON text."""
+def parse_features(shapes: DataFrame, feature_col: str = "feature", required: tuple[str, ...] = ("id", "geometry")) -> DataFrame:
+    """One row per GeoJSON Feature with the ``required`` members, typed numbers repaired: id (as text), name, iso_a3, geometry JSON text."""
     keys = [c for c in shapes.columns if c != feature_col]
     parsed = shapes.select(*keys, F.from_json(plain_numbers(feature_col), FEATURE_SCHEMA).alias("f"))
-    return (parsed.filter(F.col("f.id").isNotNull() & F.col("f.geometry").isNotNull())
+    for name in required:
+        parsed = parsed.filter(F.col(f"f.{name}").isNotNull())
+    return (parsed
             .select(*keys, F.col("f.id").alias("id"),
                     F.col("f.properties").getItem("name").alias("name"),
                     F.col("f.properties").getItem("ISO_A3").alias("iso_a3"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import scoring
@@ -12,7 +12,7 @@ from ..sources.events import (ACTION_CC, ACTOR1_CC, ACTOR2_CC, GOLDSTEIN, IS_ROO
 from .validation import valid_records
 
 
-def project_events(records: DataFrame, keys: list[str], fields: str = "fields") -> DataFrame:
+def project_events(records: DataFrame, keys: list[str | Column], fields: str = "fields") -> DataFrame:
     """Type the measures of valid records; malformed integers and doubles become null."""
     return records.select(
         *keys,

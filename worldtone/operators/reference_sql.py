@@ -251,6 +251,50 @@ SELECT event_id, max(struct_pack(d := date_added, l := line)).d AS date_added,
        max(struct_pack(d := date_added, l := line)).l AS line
 FROM cand WHERE event_id IS NOT NULL AND date_added IS NOT NULL GROUP BY event_id"""
 
+# Valid, scored events in their latest publication; line_no is the event id.
+LATEST_SQL = ("stored AS (SELECT '' AS file, event_id AS line_no, line FROM (" + ENRICHED_EVENTS_MERGE_SQL + ")),"
+              + SCORED_SQL.replace("FROM event_lines", "FROM stored"))
+
+COUNTRY_HEADLINES_SQL = "WITH " + LATEST_SQL + r""",
+spots AS (SELECT DISTINCT line_no AS event_id, country, tone, CAST(printf('%.8e', impact) AS DOUBLE) AS impact FROM obs WHERE country <> ''),
+span AS (SELECT country, min(tone) AS lo, max(tone) AS hi, (max(tone) - min(tone)) * 0.05e0 AS m FROM spots GROUP BY country),
+banded AS (
+  SELECT 'best5' AS band, s.* FROM spots s JOIN span r USING (country) WHERE tone >= hi - m
+  UNION ALL SELECT 'worst5', s.* FROM spots s JOIN span r USING (country) WHERE tone <= lo + m
+  UNION ALL SELECT 'avg', s.* FROM spots s JOIN span r USING (country) WHERE tone >= lo + m AND tone <= hi - m
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY band, country ORDER BY impact DESC, event_id) AS rank FROM banded)
+SELECT band, country, rank, event_id, tone, impact, f[61] AS url
+FROM ranked JOIN why ON why.line_no = event_id WHERE rank <= 10"""
+
+COUNTRY_RELATIONS_SQL = "WITH " + LATEST_SQL + r"""
+SELECT actor1_cc AS source, actor2_cc AS target, count(*) AS n, count(*) FILTER (WHERE isfinite(g) AND g < 0) AS n_hostile,
+       avg(g) FILTER (WHERE isfinite(g)) AS goldstein, avg(tone) AS tone
+FROM ev WHERE actor1_cc <> '' AND actor2_cc <> '' AND actor1_cc <> actor2_cc GROUP BY ALL"""
+
+MOOD_TREND_SQL = "WITH " + LATEST_SQL + r""",
+dated AS (
+  SELECT country, tone, CAST(try_strptime(f[60][1:8], '%Y%m%d') AS DATE) AS day
+  FROM obs JOIN why USING (line_no) WHERE country <> ''
+),
+days AS (SELECT country, day, count(*) AS n, avg(tone) AS tone FROM dated WHERE day IS NOT NULL GROUP BY ALL)
+SELECT d.country, d.day, any_value(d.n) AS n, any_value(d.tone) AS tone,
+       avg(o.tone) FILTER (WHERE o.day > d.day - 7) AS week_tone, avg(o.tone) FILTER (WHERE o.day <= d.day - 7) AS prior_tone
+FROM days d JOIN dated o ON o.country = d.country AND o.day <= d.day AND o.day > d.day - 14 GROUP BY d.country, d.day"""
+
+PLACE_MOOD_SQL = "WITH " + LATEST_SQL + r""",
+spots AS (
+  SELECT tone, impact, TRY_CAST(f[57] AS DOUBLE) AS lat, TRY_CAST(f[58] AS DOUBLE) AS lon FROM ev JOIN why USING (line_no)
+),
+near AS (
+  SELECT lat, lon, min(struct_pack(d := sqrt((lat - plat) * (lat - plat) + (lon - plon) * (lon - plon)), id := place_id)).id AS place_id
+  FROM (SELECT DISTINCT lat, lon FROM spots WHERE isfinite(lat) AND isfinite(lon)),
+       (SELECT place_id, lat AS plat, lon AS plon FROM places WHERE isfinite(lat) AND isfinite(lon)) GROUP BY lat, lon
+)
+SELECT place_id, p.name, p.country_code, p.lat, p.lon, count(*) AS n, avg(tone) AS tone, sum(impact) / count(*) AS impact
+FROM spots s JOIN near USING (lat, lon) JOIN (SELECT DISTINCT place_id, name, country_code, lat, lon FROM places) p USING (place_id)
+GROUP BY ALL"""
+
 URL_LIST_SINK_SQL = ("WITH " + MANIFEST_URLS_SQL +
                      "\nSELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS line_no, url FROM urls")
 
@@ -272,6 +316,10 @@ BUCKET_LEGEND_SQL = BUCKET_ABSOLUTE_SQL.replace(
     "['OrRd', 'YlGn', 'PuBu', 'RdPu'][bucket + 1] AS palette FROM bucketed WHERE bucket IS NOT NULL")
 
 REFERENCE_SQL = {
+    "country_headlines": COUNTRY_HEADLINES_SQL,
+    "country_relations": COUNTRY_RELATIONS_SQL,
+    "mood_trend": MOOD_TREND_SQL,
+    "place_mood": PLACE_MOOD_SQL,
     "validation_report": VALIDATION_REPORT_SQL,
     "valid_event_filter": VALID_EVENT_FILTER_SQL,
     "impact_score": IMPACT_SCORE_SQL,

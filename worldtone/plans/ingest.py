@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import TAB, double_field, field, split_fields
+from ..functions.text import TAB, double_field, field, split_fields, url_basename
 from ..operators.geocode import geocode_records
 from ..operators.joins import join_checked, materialize
 from ..operators.manifest import manifest_filter, selected_names
@@ -69,6 +69,27 @@ def ingest_events(manifest: DataFrame, archives: DataFrame, places: DataFrame,
     return enrich_records(raw_records(lines, skip_lines), places)
 
 
+def reconcile_archives(manifest: DataFrame, archives: DataFrame, skip_lines: int = 1) -> DataFrame:
+    """What became of every listed archive and of its lines.
+
+    One row per archive name: ``status`` ('missing', 'unreadable' or 'ok'), ``n_lines`` and
+    their split into ``n_skipped`` (first of a member), ``n_short`` (too few fields) and ``n_kept``.
+    """
+    names = selected_names(manifest_filter(manifest))
+    stored = archives.groupBy(url_basename("path").alias("archive")).agg(F.count(F.lit(1)).alias("n_stored"))
+    first, short = F.col("line_no") <= skip_lines, F.size(split_fields("line")) < RAW_FIELDS
+    lines = archive_rows(selected_archives(manifest, archives)).groupBy("archive").agg(
+        F.count(F.when(F.col("member").isNull(), F.lit(1))).alias("n_unreadable"),
+        F.count("line_no").alias("n_lines"), F.count(F.when(first, F.lit(1))).alias("n_skipped"),
+        F.count(F.when(~first & short, F.lit(1))).alias("n_short"))
+    status = (F.when(F.col("n_stored").isNull(), F.lit("missing"))
+              .when(F.col("n_unreadable") == F.col("n_stored"), F.lit("unreadable")).otherwise(F.lit("ok")))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_skipped", "n_short")]
+    return (names.join(stored, "archive", "left").join(lines, "archive", "left")
+            .select("archive", status.alias("status"), *counts)
+            .withColumn("n_kept", F.col("n_lines") - F.col("n_skipped") - F.col("n_short")))
+
+
 def run_ingest(spark: SparkSession, manifest_path: str, archives_path: str, places_path: str,
                output_path: str, skip_lines: int = 1) -> dict[str, str]:
     """Job entry point.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bands, buckets, geocode, layers, manifest, members, validation
+from .operators import bands, buckets, geocode, layers, manifest, members, news, validation
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
@@ -24,7 +24,7 @@ from .plans import country_mood as mood
 from .plans import event_store, ingest, maps, quality
 from .session import work_dir
 from .sinks.csv import read_bucket_csv, write_bucket_csv
-from .sinks.geojson import read_layer_summary, write_layers
+from .sinks.geojson import read_complete_layers, read_layer_summary, write_layers
 from .sinks.text import write_summary_text, write_url_list
 from .sources import archives as arch
 from .sources.events import tsv_scan
@@ -179,6 +179,28 @@ def enriched_events_merge(spark: SparkSession, folder: str) -> DataFrame:
                                         f"{root}/quarantine")
 
 
+# ---- news: every event once, in its latest publication ------------------------------
+
+def country_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten events of greatest impact in each band of each country, with their source."""
+    return news.country_headlines(event_lines(spark, folder))
+
+
+def country_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """How countries act towards each other: events, hostile events, conflict score and tone per ordered pair."""
+    return news.country_relations(event_lines(spark, folder))
+
+
+def mood_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's mean tone per day, of the last seven days and of the seven before."""
+    return news.mood_trend(event_lines(spark, folder))
+
+
+def place_mood(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tone and impact of the events nearest to each gazetteer place."""
+    return news.place_mood(event_lines(spark, folder), places(spark, folder))
+
+
 # ---- geocoding ---------------------------------------------------------------------
 
 def coordinate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,6 +315,14 @@ def indicator_layers(spark: SparkSession, folder: str) -> DataFrame:
     return maps.indicator_layers(ind, shape_features(spark, folder))
 
 
+def indicator_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a world map of the indicator, shapes matched by ISO_A3; returns the rows of its layer."""
+    shapes = table(spark, folder, "country_shapes").select("feature_no", "feature")
+    rows = materialize(maps.indicator_map(table(spark, folder, "indicator_rows"), shapes), "indicator-map")
+    maps.write_indicator_map(rows, work_dir(spark, "indicator-layer"))
+    return rows.drop("id", "feature")
+
+
 # ---- sinks, read back --------------------------------------------------------------
 
 def summary_text_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +362,16 @@ def geojson_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_layer_summary(spark, out, layer_types).select("kind", "band", "bucket", "n_features", "ids")
 
 
+def layer_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the map job; returns each layer's document, values, legend, palette and stops as read from its files."""
+    summary_path = work_dir(spark, "summary")
+    country_mood(spark, folder).write.parquet(summary_path)
+    f = folder.rstrip("/")
+    written = maps.run_map_layers(spark, summary_path, f"{f}/country_codes.parquet", f"{f}/country_shapes.parquet",
+                                  work_dir(spark, "maps"), shapes_format="table")
+    return read_complete_layers(spark, written["layers"], maps.LAYER_TYPES)
+
+
 def url_list_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the export URL list in manifest order; returns it read back, numbered."""
     out = work_dir(spark, "url-list")
@@ -419,6 +459,11 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
                                 places(spark, folder))
 
 
+def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every listed archive and of each of its lines."""
+    return ingest.reconcile_archives(feed_manifest(spark, folder), event_archives(spark, folder))
+
+
 def world_mood_maps(spark: SparkSession, folder: str) -> DataFrame:
     """The whole pipeline from manifest and archives to map layers, in a fresh output folder."""
     from .plans.world_mood_maps import run_world_mood_maps
