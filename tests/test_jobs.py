@@ -27,6 +27,10 @@ def test_command_line_country_mood_and_maps(spark, data_dir):
     out = tempfile.mkdtemp(prefix="worldtone-cli-")
     main(["country-mood", "--input", f"{folder}/event_lines.parquet", "--output", f"{out}/mood"], stop=False)
     assert sorted(os.listdir(f"{out}/mood/text")) == ["avg", "best5", "worst5"]
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(root))
+    main(["country-mood", "--input", f"{folder}/event_lines.parquet", "--output", f"{out}/again"], stop=False)
+    assert set(os.listdir(root)) == before  # a finished job leaves only its outputs
     written = spark.read.parquet(f"{out}/mood/summary")
     assert written.count() == W.country_mood(spark, folder).count()
     main(["map-layers", "--summary", f"{out}/mood/summary", "--codes", f"{folder}/country_codes.parquet",

@@ -13,7 +13,6 @@ TAB = "\t"
 
 # Anchors: \z is the true end of input (``$`` would also match before a final \r or \n).
 _TRAILING_CR = "\\r\\z"
-_TRAILING_TABS = "\\t+\\z"
 _INTEGER = "^[+-]?[0-9]+\\z"
 
 
@@ -32,11 +31,6 @@ def split_fields(c: str | Column) -> Column:
     return F.split(col_of(c), TAB, -1)
 
 
-def strip_trailing_tabs(c: str | Column) -> Column:
-    """Drop every trailing tab (the trailing empty fields)."""
-    return F.regexp_replace(col_of(c), _TRAILING_TABS, "")
-
-
 def field(fields: str | Column, index: int) -> Column:
     """Field ``index`` (zero-based) or null when the record is shorter."""
     return F.get(col_of(fields), index)

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Work folders handed out by this process and not yet removed.
+_made: list[str] = []
+
 
 def build_session(app_name: str = "worldtone", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -58,4 +63,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    _made.append(f"{root}/{label}-{uuid.uuid4().hex}")
+    return _made[-1]
+
+
+@contextmanager
+def work_dirs_removed(spark: SparkSession) -> Iterator[None]:
+    """Run a job whose results are written elsewhere, then remove the work folders that it made."""
+    start = len(_made)
+    try:
+        yield
+    finally:
+        for made in _made[start:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _made[start:]
