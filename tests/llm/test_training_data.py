@@ -217,3 +217,16 @@ def test_url_filter(spark, sf001):
                                     F.lit("h.example").alias("host"), F.lit("/p").alias("path"), (1 - F.col("id") % 2).alias("blocked"))
     scored = url_filter.block_probability(urls, urls.where("crc32(cast(url as binary)) % 2 = 0"))
     assert scored.where((F.col("block_probability") >= 0.5) != (F.col("blocked") == 1)).count() == 0
+
+
+def test_many_and_long_items_take_several_indexes(spark, monkeypatch):
+    def words(k, n):
+        return " ".join(f"w{k}x{j}" for j in range(n))
+
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 3)
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", 100)
+    monkeypatch.setattr(decontamination, "SCAN_INDEXES", 2)
+    items = [(k, words(k, 150 if k % 4 == 0 else 20)) for k in range(20)]
+    docs = spark.createDataFrame([(k, f"so {text} it ends") for k, text in items] + [(99, "nothing of these")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(20)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from .text_arrays import distinct, portions, row_numbers, shingle_hashes, word_h
 
 #: Passages have two strides of words and start at every stride.
 STRIDE = 64
-#: Items of one index, which is sent to all tasks (about 30 MB for items of 50 words), and of one of its blocks.
-INDEX_ITEMS, BLOCK_ITEMS = 512, 8
+#: Items and words of one index (a longer item has an index of its own), and items of one of its blocks.
+INDEX_ITEMS, INDEX_WORDS, BLOCK_ITEMS = 512, 1 << 15, 8
+#: Indexes that one scan of the texts carries to all tasks: up to about 10 MB each.
+SCAN_INDEXES = 16
 #: BM25's usual saturation and length weights.
 K1, B = 1.2, 0.75
 
@@ -49,9 +52,13 @@ class ItemIndex:
         idf = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
         impact = idf[term_of] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
         best = np.bincount(item, impact, len(items)) * np.minimum(1, 2 * STRIDE / np.maximum(length, 1))  # a passage may hold part of a long item
-        self.share = np.zeros((len(self.terms), -(-len(items) // BLOCK_ITEMS), BLOCK_ITEMS), np.float32)
-        self.share.reshape(len(self.terms), -1)[term_of, item] = impact / (threshold * best[item])
-        self.bounds = self.share.max(axis=2)
+        blocks = -(-len(items) // BLOCK_ITEMS)
+        used, place = np.unique(term_of * blocks + item // BLOCK_ITEMS, return_inverse=True)
+        self.share = np.zeros((len(used) + 1, BLOCK_ITEMS), np.float32)  # row 0: blocks without the term
+        self.share[place + 1, item % BLOCK_ITEMS] = impact / (threshold * best[item])
+        self.bounds = self.share.max(axis=1)
+        self.posting = np.zeros((len(self.terms), blocks), np.int32)
+        self.posting.flat[used] = np.arange(1, len(used) + 1)
         self.length = length
         halves = [split_item(t) for _, t in items]
         self.parts = [[np.unique(shingle_hashes(*word_hashes(pa.array([part])), size)[0]) for part, size in zip(half, (5, 3))] for half in halves]
@@ -75,12 +82,12 @@ class ItemIndex:
         if not len(passages):
             return
         size = np.diff(start, append=len(term))
-        hopeful = np.add.reduceat(self.bounds[term], start, axis=0) >= 0.999
+        hopeful = np.add.reduceat(self.bounds[self.posting[term]], start, axis=0) >= 0.999
         for block in np.flatnonzero(hopeful.any(axis=0)):
             chosen = np.flatnonzero(hopeful[:, block])
             ends = np.cumsum(size[chosen])
             own = np.arange(ends[-1]) + np.repeat(start[chosen] - ends + size[chosen], size[chosen])
-            scores = np.add.reduceat(self.share[term[own], block], ends - size[chosen], axis=0)
+            scores = np.add.reduceat(self.share[self.posting[term[own], block]], ends - size[chosen], axis=0)
             for k, item in np.argwhere(scores >= 1):
                 here = int(passages[chosen[k]])
                 owner = int(np.searchsorted(first, here, "right")) - 1
@@ -92,51 +99,56 @@ class ItemIndex:
         return [float(np.isin(part, shingle_hashes(words, at, size)[0]).mean()) if len(part) else 1.0 for part, size in zip(self.parts[item], (5, 3))]
 
 
+def item_indexes(items: Iterator[tuple[int, str]], threshold: float) -> Iterator[ItemIndex]:
+    """Indexes of consecutive items, each of a bounded size."""
+    held: list[tuple[int, str]] = []
+    words = 0
+    for item_id, text in items:
+        size = len(text.split())
+        if held and (len(held) == INDEX_ITEMS or words + size > INDEX_WORDS):
+            yield ItemIndex(held, threshold)
+            held, words = [], 0
+        held.append((item_id, text))
+        words += size
+    if held:
+        yield ItemIndex(held, threshold)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, least_overlap: float = 0.5) -> DataFrame:
     """One row per document and test item that it holds.
 
     Columns: ``doc_id``, ``item_id``, ``first_word`` (of the best passage), ``score`` (BM25, 1 is the
     threshold: half of what the item itself would score), ``question_overlap`` and
     ``answer_overlap`` (both at least ``least_overlap``). Null and empty texts and items match
-    nothing; repeated items and documents each match. The benchmark is read in blocks of
-    ``INDEX_ITEMS`` items, each against all documents.
+    nothing; repeated items and documents each match. One scan of the documents takes up to
+    ``SCAN_INDEXES`` indexes, about 8,000 items; a larger benchmark takes more scans.
     """
-    def leaks_of(index: ItemIndex):
+    def leaks_of(indexes: tuple[ItemIndex, ...]):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in portions(batches):
                 words, at = word_hashes(batch["text"])
-                best: dict[tuple[int, int], tuple] = {}
-                for row, start, item, score in index.retrieve(words, at):
-                    if score > best.get((row, item), (0, 0.0))[1]:
-                        best[row, item] = (start, score)
                 ids, found = batch["doc_id"].to_pylist(), []
-                for (row, item), (start, score) in best.items():
-                    margin = int(index.length[item])
-                    around = words[max(at[row], at[row] + start - margin):min(at[row + 1], at[row] + start + 2 * STRIDE + margin)]
-                    overlap = index.overlaps(around, item)
-                    if min(overlap) >= least_overlap:
-                        found.append((ids[row], index.ids[item], start, score, *overlap))
+                for index in indexes:
+                    best: dict[tuple[int, int], tuple] = {}
+                    for row, start, item, score in index.retrieve(words, at):
+                        if score > best.get((row, item), (0, 0.0))[1]:
+                            best[row, item] = (start, score)
+                    for (row, item), (start, score) in best.items():
+                        margin = int(index.length[item])
+                        around = words[max(at[row], at[row] + start - margin):min(at[row + 1], at[row] + start + 2 * STRIDE + margin)]
+                        overlap = index.overlaps(around, item)
+                        if min(overlap) >= least_overlap:
+                            found.append((ids[row], index.ids[item], start, score, *overlap))
                 columns = list(zip(*found)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()] * 3)], names=LEAK_COLUMNS)
         return search
 
     schema = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
-    texts, found, items = docs.select("doc_id", "text"), [], []
-    rows = benchmark.select("item_id", "text").where("trim(text) != ''").toLocalIterator()
-    for row in rows:
-        items.append((row["item_id"], row["text"]))
-        if len(items) == INDEX_ITEMS:
-            found.append(texts.mapInArrow(leaks_of(ItemIndex(items, threshold)), schema))
-            items = []
-    if items or not found:
-        search = leaks_of(ItemIndex(items, threshold)) if items else _nothing
-        found.append(texts.mapInArrow(search, schema))
-    return reduce(DataFrame.union, found)
+    texts = docs.select("doc_id", "text")
+    items = ((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").where("trim(text) != ''").toLocalIterator())
+    scans = batched(item_indexes(items, threshold), SCAN_INDEXES)
+    found = [texts.mapInArrow(leaks_of(indexes), schema) for indexes in scans]
+    return reduce(DataFrame.union, found or [texts.mapInArrow(leaks_of(()), schema)])
 
 
 LEAK_COLUMNS = ["doc_id", "item_id", "first_word", "score", "question_overlap", "answer_overlap"]
-
-
-def _nothing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """No items, no leaks."""
-    yield from ()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import materialize as staged
 
-__all__ = ["staged", "table", "document_key", "drop_ids", "join_ids", "sized", "with_notes", "hash_fraction", "running_totals", "BROADCAST_IDS"]
+__all__ = ["staged", "table", "document_key", "drop_ids", "join_ids", "sized", "with_notes", "drop_repeated_rows", "unused_name", "hash_fraction", "running_totals", "BROADCAST_IDS"]
 
 #: An id list is broadcast only up to this many rows (16 bytes each in memory, about 32 MB).
 BROADCAST_IDS = 2_000_000
@@ -44,6 +44,22 @@ def drop_ids(df: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     return join_ids(df, ids, "left_anti", key).select(*df.columns)
 
 
+def drop_repeated_rows(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``df`` with one row for each key and text. Only rows whose key occurs more than once are shuffled; null keys stay."""
+    repeated = staged(df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():
+        return df
+    return drop_ids(df, repeated, key).union(join_ids(df, repeated, "left_semi", key).select(*df.columns).dropDuplicates([key, text]))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_notes(df: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     """``df`` left-joined with a written table of one row per ``key`` that few rows may have.
 
