@@ -1,8 +1,10 @@
 """From raw documents to training shards, stage by stage.
 
 Each stage takes (spark, documents so far, folder of tables) and returns a DataFrame. All stages but the
-last keep the columns of ``documents``. ``run`` writes each result under the session's checkpoint folder
-and hands it to the next stage, so a lost executor never costs more than one stage.
+last keep the columns of ``documents``, whatever other columns there are. Documents without an id are
+kept unless their text is null, also where another text equals theirs. ``run`` writes each result under
+the session's checkpoint folder and hands it to the next stage, so a lost executor never costs more than
+one stage.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from worldtone.llm import decontamination, language, mixing, near_duplicates, sharding
 from worldtone.llm.queries import MIX_REPEATS, MIX_SHARE, SHARDS, SOURCE_WEIGHTS
-from worldtone.llm.tables import drop_ids, sized, staged, table
+from worldtone.llm.tables import drop_ids, drop_repeated_rows, sized, staged, table, unused_name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,9 +24,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
+    """Keep the document with the smallest id of each near-duplicate class, once if its row is repeated."""
     classes = near_duplicates.near_duplicate_classes(docs)
-    return drop_ids(docs, staged(classes.where("doc_id != class_id"), "duplicates"))
+    return drop_repeated_rows(drop_ids(docs, staged(classes.where("doc_id != class_id"), "duplicates")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target shares: a document comes once for each pass that takes any of it."""
     mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MIX_REPEATS)
-    passes = staged(mix.where("taken > 0").groupBy("doc_id").agg(F.max("pass").alias("last_pass")), "passes")
-    return docs.join(sized(passes), "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("last_pass")))).select(*docs.columns)
+    key, last, number = (unused_name(docs, name) for name in ("mixed_id", "last_pass", "pass"))
+    passes = staged(mix.where("taken > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("pass").alias(last)), "passes")
+    taken = docs.join(sized(passes), F.col("doc_id").eqNullSafe(F.col(key)))
+    return taken.withColumn(number, F.explode(F.sequence(F.lit(0), F.col(last)))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
