@@ -1,10 +1,8 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from worldtone.operators.store import merge_events
-from worldtone.plans.event_store import merge_into_store
+from worldtone.plans.event_store import latest_parts, merge_into_store
 from tests.records import lines_df, record
 
 
@@ -52,9 +50,23 @@ def test_interrupted_and_repeated_merges_change_nothing(spark):
     store, rejects = os.path.join(root, "store"), os.path.join(root, "q")
     whole = sorted(merge_into_store(spark, _lines(spark), store, rejects).collect())
     bad = spark.read.parquet(rejects).count()
-    # what a merge leaves behind that was stopped while it wrote version 2
-    half = spark.read.parquet(store).limit(1).drop("version").withColumn("version", F.lit(2))
-    half.write.mode("append").partitionBy("version").parquet(store)
+    # what a merge leaves behind that was stopped before its version was listed
+    half = spark.createDataFrame([(5, 99990101000000, "half", 0)], "event_id long, date_added long, line string, part int")
+    half.write.partitionBy("part").parquet(os.path.join(store, "merge-stopped"))
     again = merge_into_store(spark, _lines(spark), store, rejects)
     assert sorted(again.collect()) == whole
     assert spark.read.parquet(rejects).count() == bad
+
+
+def test_merge_rewrites_only_touched_parts(spark, tmp_path):
+    store, rejects = str(tmp_path / "store"), str(tmp_path / "q")
+    ids = [5, -3, 1 << 20, 2**63 - 1]
+    first = lines_df(spark, [record(event_id=str(i), date_added="20260301000000") for i in ids])
+    merge_into_store(spark, first, store, rejects)
+    before, version = latest_parts(spark, store)
+    assert version == 1 and sorted(before) == [0, 8, 1023]
+    newer = lines_df(spark, [record(event_id="6", date_added="20260302000000"), record(event_id="5", date_added="20260302000000")])
+    got = {r.event_id: r.date_added for r in merge_into_store(spark, newer, store, rejects).collect()}
+    after, version = latest_parts(spark, store)
+    assert version == 2 and {part for part in after if after[part] != before[part]} == {0}
+    assert got == dict.fromkeys(ids, 20260301000000) | {5: 20260302000000, 6: 20260302000000}
