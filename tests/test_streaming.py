@@ -4,10 +4,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from worldtone import warehouse as W
+from worldtone.operators.bands import band_means
 from worldtone.streaming.common import latest_snapshot, run_to_end
-from worldtone.streaming.event_streams import start_country_mood_stream, start_tone_range_stream
+from worldtone.streaming.event_streams import (start_country_mood_stream, start_tone_range_stream,
+                                               summary_from_bins, tone_bin)
 from worldtone.streaming.manifest_stream import start_manifest_stream
 from tests.compare import same_rows
 
@@ -43,6 +46,17 @@ def test_country_mood_stream_restart(spark, sf001, scratch):
     assert ok, (a, b)
 
 
+def test_summary_reads_only_rows_at_cut_offs(spark):
+    obs = spark.range(4000).select(F.when(F.col("id") % 3 == 0, "B").otherwise("").alias("country"),
+                                   ((F.col("id") * 7919 % 4001) / 20 - 100).alias("tone"), F.col("id").cast("double").alias("impact"))
+    rows = obs.groupBy("country", "tone").agg(F.count("*").alias("n"), F.sum("tone").alias("tone_sum"), F.sum("impact").alias("impact_sum")).withColumn("bin", tone_bin())
+    bins = rows.groupBy("country", "bin").agg(*[F.sum(c).alias(c) for c in ("n", "tone_sum", "impact_sum")], F.min("tone").alias("lo"), F.max("tone").alias("hi"))
+    needed = rows.where("bin < -85 or bin > 85")  # the cut-offs lie near -90 and 90
+    columns = ["band", "country", "n", "tone", "impact"]
+    ok, a, b = same_rows(summary_from_bins(bins, needed).select(*columns).collect(), band_means(obs).select(*columns).collect(), digits=8)
+    assert ok, (a, b)
+
+
 def test_manifest_stream_emits_each_line_once(spark, sf001, scratch):
     src, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
     for wave in _waves(W.feed_manifest(spark, sf001)):

@@ -34,16 +34,18 @@ def tone_ranges(obs: DataFrame, key: str = "country") -> DataFrame:
                                 F.count(F.lit(1)).alias("n"))
 
 
+def cutoffs(ranges: DataFrame, key: str = "country", fraction: float = BAND_FRACTION) -> DataFrame:
+    """lo, hi, low_cut and high_cut per country."""
+    m = (F.col("hi") - F.col("lo")) * F.lit(fraction)
+    return ranges.select(key, "lo", "hi", (F.col("lo") + m).alias("low_cut"), (F.col("hi") - m).alias("high_cut"))
+
+
 def with_cutoffs(obs: DataFrame, key: str = "country", fraction: float = BAND_FRACTION,
                  ranges: DataFrame | None = None) -> DataFrame:
     """Attach lo, hi, low_cut = lo + (hi-lo)*f and high_cut = hi - (hi-lo)*f to each observation."""
     if ranges is None:
         ranges = tone_ranges(obs, key)
-    ranges = ranges.select(key, "lo", "hi")
-    m = (F.col("hi") - F.col("lo")) * F.lit(fraction)
-    ranges = ranges.select(key, "lo", "hi", (F.col("lo") + m).alias("low_cut"),
-                           (F.col("hi") - m).alias("high_cut"))
-    return join_checked(obs, ranges, [key])
+    return join_checked(obs, cutoffs(ranges, key, fraction), [key])
 
 
 def in_best() -> F.Column:
@@ -93,20 +95,22 @@ def band_means(obs: DataFrame, key: str = "country", fraction: float = BAND_FRAC
         (F.coalesce(F.col("v"), F.lit(0.0)) / denom).alias(value))
 
 
-def band_means_from_counts(grouped: DataFrame, key: str = "country",
-                           fraction: float = BAND_FRACTION) -> DataFrame:
+def band_means_from_counts(grouped: DataFrame, key: str = "country", fraction: float = BAND_FRACTION,
+                           ranges: DataFrame | None = None) -> DataFrame:
     """Band means from rows pre-aggregated per (country, tone): ``n`` and ``impact_sum``.
 
-    Equal to ``band_means`` over the expanded observations (tone sums are taken as
-    tone * n), which lets a stream keep compact per-batch partial tables.
+    Equal to ``band_means`` over the expanded observations. With a ``tone_sum`` column, a row may
+    also stand for several tones that lie in the same bands; ``ranges`` then gives lo and hi.
     """
-    ranges = grouped.groupBy(key).agg(F.min("tone").alias("lo"), F.max("tone").alias("hi"))
+    tone_sum = F.col("tone_sum") if "tone_sum" in grouped.columns else F.col("tone") * F.col("n")
+    if ranges is None:
+        ranges = grouped.groupBy(key).agg(F.min("tone").alias("lo"), F.max("tone").alias("hi"))
     cut = with_cutoffs(grouped, key, fraction, ranges=ranges)
     aggs = []
     for band in BANDS:
         flag = BAND_RULES[band]()
         aggs += [F.sum(F.when(flag, F.col("n"))).alias(f"n_{band}"),
-                 F.sum(F.when(flag, F.col("tone") * F.col("n"))).alias(f"t_{band}"),
+                 F.sum(F.when(flag, tone_sum)).alias(f"t_{band}"),
                  F.sum(F.when(flag, F.col("impact_sum"))).alias(f"v_{band}")]
     per_country = cut.groupBy(key).agg(*aggs)
     stacked = ", ".join(f"'{b}', coalesce(n_{b}, 0), t_{b}, v_{b}" for b in BANDS)

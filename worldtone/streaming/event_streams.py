@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..operators.bands import band_means_from_counts, tone_ranges
+from ..operators.bands import band_means_from_counts, cutoffs, tone_ranges
+from ..operators.joins import join_checked, materialize
 from ..operators.observations import observations
-from .common import EVENT_LINES_SCHEMA, latest_snapshot, snapshot_path
+from .common import EVENT_LINES_SCHEMA, snapshot_path
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -42,31 +43,59 @@ def start_tone_range_stream(spark: SparkSession, source_dir: str, output_dir: st
     return writer.start()
 
 
+#: Tones lie between -100 and 100; what lies outside shares the outermost bins.
+LOWEST_BIN, HIGHEST_BIN = -101, 100
+
+
+def tone_bin(tone: str = "tone") -> F.Column:
+    """Whole tone points, so that lower bins hold lower tones."""
+    return F.floor(F.least(F.greatest(F.col(tone), F.lit(float(LOWEST_BIN))), F.lit(float(HIGHEST_BIN)))).cast("int")
+
+
+def summary_from_bins(bins: DataFrame, rows: DataFrame) -> DataFrame:
+    """The band summary from sums per (country, bin) and, for the bins in which a cut-off lies, exact ``rows``.
+
+    All tones of any other bin lie in the same bands, so its sums count as one row.
+    """
+    ranges = materialize(bins.groupBy("country").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")), "ranges")
+    cuts = cutoffs(ranges).select("country", "low_cut", "high_cut")
+    split = (F.col("lo") < F.col("hi")) & (F.col("low_cut").between(F.col("lo"), F.col("hi")) | F.col("high_cut").between(F.col("lo"), F.col("hi")))
+    judged = materialize(join_checked(bins, cuts, ["country"]).withColumn("split", split).drop("low_cut", "high_cut"), "bins")
+    needed = judged.filter("split").select("country", "bin")
+    numbers = [row["bin"] for row in needed.select("bin").distinct().collect()]  # at most one per bin number
+    exact = join_checked(rows.filter(F.col("bin").isin(numbers)), needed, ["country", "bin"], "left_semi")
+    columns = ["country", "tone", "n", "tone_sum", "impact_sum"]
+    whole = judged.filter(~F.col("split")).withColumn("tone", F.col("lo"))
+    return band_means_from_counts(whole.select(*columns).unionByName(exact.select(*columns)), ranges=ranges)
+
+
 def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: str, output_dir: str,
                               checkpoint_dir: str, max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Keep the band summary current as lines arrive.
 
     A new extreme tone moves a country's cut-offs and can move earlier rows between
-    bands, so the summary cannot live in fixed-size state. The observations are
-    kept compacted per (country, tone): each batch merges its own rows into the
-    previous snapshot and writes the result as snapshot ``batch_id=N`` (overwritten
-    on replay; older snapshots are never read again), then recomputes the summary
-    from it with the batch job's two-pass plan and writes it as the batch's table.
+    bands, so the summary cannot live in fixed-size state alone. Each batch writes its own
+    observations, compacted per (country, tone) and sorted by tone bin, and a new table of sums
+    per country and bin, which stays small. Of earlier observations it reads only the bins in
+    which a cut-off lies. All folders are named ``batch_id=N`` and overwritten on replay.
     """
     obs = observations(read_event_stream(spark, source_dir, max_files_per_trigger))
+    rows_dir, bins_dir = f"{store_dir.rstrip('/')}/rows", f"{store_dir.rstrip('/')}/bins"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        compact = (batch.groupBy("country", "tone")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("impact").alias("impact_sum")))
-        previous = _snapshot_before(session, store_dir, batch_id)
-        if previous is not None:
-            compact = (previous.unionByName(compact).groupBy("country", "tone")
-                       .agg(F.sum("n").alias("n"), F.sum("impact_sum").alias("impact_sum")))
-        compact.write.mode("overwrite").parquet(snapshot_path(store_dir, batch_id))
-        stored = session.read.parquet(snapshot_path(store_dir, batch_id))
-        summary = band_means_from_counts(stored)
+        (batch.groupBy("country", "tone")
+         .agg(F.count(F.lit(1)).alias("n"), F.sum("tone").alias("tone_sum"), F.sum("impact").alias("impact_sum"))
+         .withColumn("bin", tone_bin()).repartitionByRange("bin", "country").sortWithinPartitions("bin", "country")
+         .write.mode("overwrite").parquet(snapshot_path(rows_dir, batch_id)))
+        new = session.read.parquet(snapshot_path(rows_dir, batch_id)).withColumns({"lo": F.col("tone"), "hi": F.col("tone")}).drop("tone")
+        previous = _snapshot_before(session, bins_dir, batch_id)
+        bins = (new if previous is None else previous.unionByName(new)).groupBy("country", "bin").agg(
+            *[F.sum(c).alias(c) for c in ("n", "tone_sum", "impact_sum")], F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        bins.write.mode("overwrite").parquet(snapshot_path(bins_dir, batch_id))
+        summary = summary_from_bins(session.read.parquet(snapshot_path(bins_dir, batch_id)),
+                                    session.read.parquet(rows_dir).filter(F.col("batch_id") <= batch_id))
         summary.write.mode("overwrite").parquet(snapshot_path(output_dir, batch_id))
 
     writer = (obs.select("country", "tone", "impact").writeStream.foreachBatch(process)
@@ -86,8 +115,3 @@ def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     if last is None:
         return None
     return earlier.filter(F.col("batch_id") == last).drop("batch_id")
-
-
-def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The summary table written by the latest micro-batch."""
-    return latest_snapshot(spark, output_dir)
