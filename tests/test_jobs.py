@@ -108,12 +108,12 @@ def test_country_mood_from_gzip_text(spark, sf001):
 
 
 def test_merge_store_command_is_idempotent(spark, sf001):
+    from worldtone.plans.event_store import read_store
     work = tempfile.mkdtemp(prefix="worldtone-store-")
     args = ["merge-store", "--input", f"{sf001}/event_lines.parquet", "--store", f"{work}/store",
             "--quarantine", f"{work}/rejects"]
     main(args, stop=False)
+    v1 = sorted(read_store(spark, f"{work}/store").collect())
     main(args, stop=False)
-    snaps = spark.read.parquet(f"{work}/store")
-    v1 = sorted(snaps.filter("version = 1").drop("version").collect())
-    v2 = sorted(snaps.filter("version = 2").drop("version").collect())
+    v2 = sorted(read_store(spark, f"{work}/store").collect())
     assert v1 == v2 and len(v1) == W.enriched_events_merge(spark, sf001).count()

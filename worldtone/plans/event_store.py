@@ -54,6 +54,11 @@ def read_parts(spark: SparkSession, store_path: str, parts: dict[int, str]) -> D
     return _read(spark, paths, STORE_SCHEMA) if paths else spark.createDataFrame([], STORE_SCHEMA)
 
 
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """All events of the newest version; the store's folders also hold older ones."""
+    return read_parts(spark, store_path, latest_parts(spark, store_path)[0])
+
+
 def merge_into_store(spark: SparkSession, lines: DataFrame, store_path: str,
                      quarantine_path: str) -> DataFrame:
     """Merge ``lines`` (with a ``line`` column) and return all events of the new version as written."""
