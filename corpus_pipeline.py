@@ -18,8 +18,11 @@ from worldtone.llm.tables import drop_ids, drop_repeated_rows, sized, staged, ta
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts and texts without letters."""
-    found = language.identify(docs, language.fit_languages(docs))
+    """Drop documents in no known language: null texts and texts without letters, also if no document has a label."""
+    model = language.fit_languages(docs)
+    if not model[0]:
+        return docs.where(F.col("text").isNotNull() & (F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}")))
+    found = language.identify(docs, model)
     return drop_ids(docs, staged(found.where("lang_pred = 'und'"), "unknown_language")).where("text is not null")
 
 

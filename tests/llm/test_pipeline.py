@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from worldtone.llm import decontamination, near_duplicates, tables
@@ -32,6 +33,12 @@ def test_unknown_languages_go(spark, folder, odd_rows):
     assert Counter(r.doc_id for r in kept.collect()) == {4: 1, 5: 1, 6: 1, 7: 3, None: 1, 8: 1}
 
 
+def test_unlabelled_documents_stay(spark, folder, odd_rows):
+    docs = odd_rows.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, folder)
+    assert Counter(r.doc_id for r in kept.collect()) == {4: 1, 5: 1, 6: 1, 7: 3, None: 1, 8: 1}
+
+
 def test_one_document_of_each_class_stays(spark, folder, odd_rows):
     kept = corpus_pipeline.drop_near_duplicates(spark, odd_rows, folder)
     assert kept.columns == odd_rows.columns
