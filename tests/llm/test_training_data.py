@@ -114,6 +114,13 @@ def test_leaks(spark, sf001):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leak_behind_its_own_words_in_another_order(spark):
+    item = "seven old wizards drink hot tea"
+    text = " ".join(["tea old hot seven drink wizards", *(f"w{k}" for k in range(400)), item, "and leave"])
+    found = decontamination.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.question_overlap) for r in found] == [(1, 5, 1.0)] and 406 - 128 < found[0].first_word <= 406
+
+
 def test_near_duplicates(docs):
     def shingles(t):
         words = "".join(c if c.isascii() and c.isalnum() or not c.isascii() else " " for c in t).translate(

@@ -117,7 +117,7 @@ def item_indexes(items: Iterator[tuple[int, str]], threshold: float) -> Iterator
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, least_overlap: float = 0.5) -> DataFrame:
     """One row per document and test item that it holds.
 
-    Columns: ``doc_id``, ``item_id``, ``first_word`` (of the best passage), ``score`` (BM25, 1 is the
+    Columns: ``doc_id``, ``item_id``, ``first_word`` (of the best passage that holds it), ``score`` (BM25, 1 is the
     threshold: half of what the item itself would score), ``question_overlap`` and
     ``answer_overlap`` (both at least ``least_overlap``). Null and empty texts and items match
     nothing; repeated items and documents each match. One scan of the documents takes up to
@@ -129,16 +129,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
                 words, at = word_hashes(batch["text"])
                 ids, found = batch["doc_id"].to_pylist(), []
                 for index in indexes:
-                    best: dict[tuple[int, int], tuple] = {}
+                    best: dict[tuple[int, int], tuple] = {}  # of the passages that pass: one with the same words in another order may score as high
                     for row, start, item, score in index.retrieve(words, at):
-                        if score > best.get((row, item), (0, 0.0))[1]:
-                            best[row, item] = (start, score)
-                    for (row, item), (start, score) in best.items():
+                        if (row, item) in best and score <= best[row, item][1]:
+                            continue
                         margin = int(index.length[item])
                         around = words[max(at[row], at[row] + start - margin):min(at[row + 1], at[row] + start + 2 * STRIDE + margin)]
                         overlap = index.overlaps(around, item)
                         if min(overlap) >= least_overlap:
-                            found.append((ids[row], index.ids[item], start, score, *overlap))
+                            best[row, item] = (start, score, *overlap)
+                    found += [(ids[row], index.ids[item], *passage) for (row, item), passage in best.items()]
                 columns = list(zip(*found)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.float64()] * 3)], names=LEAK_COLUMNS)
         return search
