@@ -121,6 +121,19 @@ def test_leak_behind_its_own_words_in_another_order(spark):
     assert [(r.doc_id, r.item_id, r.question_overlap) for r in found] == [(1, 5, 1.0)] and 406 - 128 < found[0].first_word <= 406
 
 
+def test_edited_copies_join_their_original(spark):
+    """Copies are 0.84 similar to the original but only about 0.7 to each other."""
+    rng, words = np.random.default_rng(1), [f"w{k}" for k in range(300)]
+    texts = [" ".join(words)]
+    for copy in range(1000):
+        edits = set(rng.choice(np.arange(5, 295, 6), 5, replace=False))
+        texts.append(" ".join(f"x{copy}x{k}" if k in edits else w for k, w in enumerate(words)))
+    texts += [f"other text {k}" for k in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {k: 0 if k <= 1000 else k for k in range(len(texts))}
+
+
 def test_near_duplicates(docs):
     def shingles(t):
         words = "".join(c if c.isascii() and c.isalnum() or not c.isascii() else " " for c in t).translate(
