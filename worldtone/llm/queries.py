@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import decontamination, fingerprints, language, lines, mixing, near_duplicates, sharding, substrings, url_filter, warc
+from . import decontamination, fingerprints, language, lines, mixing, near_duplicates, sharding, substrings, toxicity, url_filter, warc, whitening
 from .tables import table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -74,3 +74,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, and its shard if there were one more."""
     placed = sharding.shard_records(table(spark, folder, "documents"), [1.0] * SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four components of most variance, scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    labels = table(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    net = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, net).select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
