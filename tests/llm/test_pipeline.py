@@ -42,7 +42,19 @@ def test_unlabelled_documents_stay(spark, folder, odd_rows):
 def test_one_document_of_each_class_stays(spark, folder, odd_rows):
     kept = corpus_pipeline.drop_near_duplicates(spark, odd_rows, folder)
     assert kept.columns == odd_rows.columns
-    assert Counter(r.doc_id for r in kept.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 7: 2, None: 1, 8: 1}
+    ids = Counter(r.doc_id for r in kept.collect())
+    assert sum(ids.pop(k, 0) for k in (4, 5, 6)) == 1 and ids == {1: 1, 2: 1, 3: 1, 7: 2, None: 1, 8: 1}
+
+
+def test_rows_are_judged_not_ids(spark, folder):
+    """Clean texts under the id of a rejected one stay; rows without an id go like all others."""
+    item = tables.table(spark, folder, "benchmark").where("length(text) > 100").first().text
+    rows = [(1, WORDS, "en", "a", 0), (None, f"{WORDS} indeed", "en", "a", 0), (None, f"so {WORDS}", "en", "a", 0), (2, "987", "en", "a", 0), (2, "clean words here", "en", "a", 0),
+            (None, "987 654", "en", "a", 0), (3, f"well {item} yes", "en", "a", 0), (3, "other clean words", "en", "a", 0), (None, f"{item} again", "en", "a", 0), (None, None, "en", "a", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.text for r in docs.collect()} - {r.text for r in corpus_pipeline.identify_language(spark, docs, folder).collect()} == {"987", "987 654", None}
+    assert len([r for r in corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect() if WORDS in (r.text or "")]) == 1
+    assert {r.text for r in docs.collect()} - {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()} == {rows[6][1], rows[8][1]}
 
 
 def test_benchmark_items_go(spark, folder, odd_rows):

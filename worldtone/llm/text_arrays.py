@@ -52,8 +52,11 @@ def blocks(data: np.ndarray, offsets: np.ndarray, size: int = BLOCK) -> Iterator
         row = end
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with up to ``size`` bytes of ``column`` each; a longer text comes alone."""
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with up to ``size`` bytes of ``column`` each; a longer text comes alone.
+
+    After each batch, memory that Arrow holds in reserve is given back, as several workers share an executor.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         row = 0
@@ -61,6 +64,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: str = "text", size: int
             end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + size, "right")))
             yield batch.slice(row, end - row)
             row = end
+        pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
