@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bands, buckets, geocode, layers, manifest, members, news, validation
+from .operators import bands, buckets, containment, geocode, layers, manifest, members, news, responses, validation
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
 from .operators.joins import materialize
 from .operators.sampling import sample_lines
 from .plans import country_mood as mood
-from .plans import event_store, ingest, maps, quality
+from .plans import event_store, ingest, maps, quality, tone_percentiles
 from .session import work_dir
 from .sinks.csv import read_bucket_csv, write_bucket_csv
 from .sinks.geojson import read_complete_layers, read_layer_summary, write_layers
@@ -196,6 +196,16 @@ def mood_trend(spark: SparkSession, folder: str) -> DataFrame:
     return news.mood_trend(event_lines(spark, folder))
 
 
+def conflict_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hostile act between countries with the other side's first answer within a week."""
+    return responses.conflict_responses(event_lines(spark, folder))
+
+
+def tone_percentile_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a tone sketch per country and day; returns the percentiles of each week from the stored sketches."""
+    return tone_percentiles.weekly_percentiles(tone_percentiles.run_daily_sketches(spark, event_lines(spark, folder), work_dir(spark, "sketches")))
+
+
 def place_mood(spark: SparkSession, folder: str) -> DataFrame:
     """Mean tone and impact of the events nearest to each gazetteer place."""
     return news.place_mood(event_lines(spark, folder), places(spark, folder))
@@ -221,6 +231,11 @@ def nearest_country(spark: SparkSession, folder: str) -> DataFrame:
     return geocode.nearest_country(event_lines(spark, folder), places(spark, folder))
 
 
+def country_by_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """The country whose shape contains each distinct event coordinate; none at sea."""
+    return containment.country_by_shape(event_lines(spark, folder), table(spark, folder, "country_shapes").select("feature_no", "feature"))
+
+
 def enrich_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The three country codes of every record recomputed from its coordinates."""
     return geocode.enrich_countries(event_lines(spark, folder), places(spark, folder))
