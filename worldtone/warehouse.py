@@ -21,7 +21,7 @@ from .operators.observations import (event_projection, observations, scored_even
 from .operators.joins import materialize
 from .operators.sampling import sample_lines
 from .plans import country_mood as mood
-from .plans import event_store, ingest, maps, quality, tone_percentiles
+from .plans import event_store, ingest, maps, mood_refresh, quality, tone_percentiles
 from .session import work_dir
 from .sinks.csv import read_bucket_csv, write_bucket_csv
 from .sinks.geojson import read_complete_layers, read_layer_summary, write_layers
@@ -201,6 +201,11 @@ def conflict_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.conflict_responses(event_lines(spark, folder))
 
 
+def country_mood_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings a new summary store up to date with all event lines; returns the band summary after each day."""
+    return mood_refresh.refresh_mood(spark, event_lines(spark, folder), work_dir(spark, "daily-mood"))
+
+
 def tone_percentile_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Stores a tone sketch per country and day; returns the percentiles of each week from the stored sketches."""
     return tone_percentiles.weekly_percentiles(tone_percentiles.run_daily_sketches(spark, event_lines(spark, folder), work_dir(spark, "sketches")))
