@@ -15,6 +15,7 @@ from ..functions.text import split_fields, strip_one_cr
 # Field positions used downstream.
 EVENT_ID = 0
 EVENT_DATE = 1
+ACTOR1, ACTOR2 = 5, 15
 IS_ROOT = 25
 GOLDSTEIN = 30
 NUM_MENTIONS = 31

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bands, buckets, containment, geocode, layers, manifest, members, news, responses, validation
+from .operators import bands, buckets, containment, geocode, influence, layers, manifest, members, news, responses, shifts, tiles, validation
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
@@ -196,6 +196,26 @@ def mood_trend(spark: SparkSession, folder: str) -> DataFrame:
     return news.mood_trend(event_lines(spark, folder))
 
 
+def top_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sources with most events about each country."""
+    return news.top_sources(event_lines(spark, folder))
+
+
+def tone_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, tone and impact of the events in each map tile, from the whole world to regions."""
+    return tiles.tone_tiles(event_lines(spark, folder))
+
+
+def actor_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors ranked by how much other influential actors turn to them."""
+    return influence.actor_influence(event_lines(spark, folder))
+
+
+def mood_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's history cut into periods of steady tone."""
+    return shifts.mood_shifts(event_lines(spark, folder))
+
+
 def conflict_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every hostile act between countries with the other side's first answer within a week."""
     return responses.conflict_responses(event_lines(spark, folder))
