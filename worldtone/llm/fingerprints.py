@@ -61,21 +61,22 @@ def followed_by_next(docs: DataFrame) -> DataFrame:
     last. Texts are shuffled once. Null ids come first, equal ids in the order of their texts' hashes.
     """
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))  # large ids share one, but only in their slice
+    place = {"known": F.col("doc_id").isNotNull(), "id": F.coalesce("doc_id", F.lit(0)).cast("long"), "tie": F.xxhash64("text")}
     cuts = docs.select(number.alias("n")).approxQuantile("n", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
     splits = [float("-inf"), *sorted({c for c in cuts if c > float("-inf")}), float("inf")]
-    rows = docs.select("doc_id", "text", number.alias("number"), F.xxhash64("text").alias("tie"))
+    rows = docs.select("doc_id", "text", number.alias("number")).withColumns(place)
     if len(splits) > 2:
         rows = Bucketizer(splits=splits, inputCol="number", outputCol="slice").transform(rows)
     else:
         rows = rows.withColumn("slice", F.lit(0.0))
     order = Window.orderBy("slice")  # one row per slice
-    firsts = staged(rows.groupBy("slice").agg(F.min(F.struct("number", "tie")).alias("first")).select(
+    firsts = staged(rows.groupBy("slice").agg(F.min(F.struct(*place)).alias("first")).select(
         "slice", "first.*", F.coalesce(F.lag("slice").over(order), F.max("slice").over(Window.partitionBy())).alias("home")), "firsts")
-    visitors = (rows.join(F.broadcast(firsts), ["slice", "number", "tie"])
-                .select("doc_id", "text", "number", "tie", F.col("home").alias("slice"), F.lit(True).alias("visitor")))
-    return (rows.select("doc_id", "text", "number", "tie", "slice", F.lit(False).alias("visitor")).union(visitors)
-            .repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions("slice", "visitor", "number", "tie")
+    visitors = (rows.join(F.broadcast(firsts), ["slice", *place])
+                .select("doc_id", "text", *place, F.col("home").alias("slice"), F.lit(True).alias("visitor")))
+    return (rows.select("doc_id", "text", *place, "slice", F.lit(False).alias("visitor")).union(visitors)
+            .repartitionById(slices, F.col("slice").cast("int")).sortWithinPartitions("slice", "visitor", *place)
             .select("doc_id", "text", "visitor"))
 
 

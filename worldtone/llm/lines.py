@@ -107,7 +107,7 @@ def drop_frequent_lines(docs: DataFrame, least_docs: int = 10, least_chars: int
 
     Equal rows count as one document and lose the same lines.
     """
-    keyed = docs.select("doc_id", "text", document_key().alias("doc"))
+    keyed = docs.select("doc_id", "text", document_key(docs).alias("doc"))
     marks = staged(keep_bitmaps(keyed, least_docs, least_chars, keep_first).dropDuplicates(["doc"]), "bitmaps")
     notes = marks.where("n_dropped > 0")
     lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long")

@@ -187,9 +187,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept``, the remaining bytes, joined (characters may be cut in two). Matches are judged on the input and never cross texts. Null texts are
-    empty; repeated rows lose all that is 200 bytes or longer. Ids must lie within 47 bits.
+    empty; repeated rows lose all that is 200 bytes or longer.
     """
-    keyed = docs.select("doc_id", "text", document_key().alias("key"))
+    keyed = docs.select("doc_id", "text", document_key(docs).alias("key"))
     first = staged(matches(keyed.select("key", "text").mapInArrow(suffixes, ROWS)), "runs")
     edges = staged(first.where("edge").groupBy("key").agg(F.collect_set("at").alias("runs")), "edges")
     strings = (join_ids(keyed.select("key", "text"), edges, "left_semi", "key").join(edges.hint("shuffle_merge"), "key").mapInArrow(single_strings, ROWS))

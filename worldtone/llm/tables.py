@@ -20,13 +20,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def document_key() -> Column:
-    """One number for ``doc_id`` and ``text`` that sorts like ``doc_id``.
+def document_key(docs: DataFrame) -> Column:
+    """A number for each document of ``docs``: its ``doc_id``, if every row has one of its own.
 
-    Null ids get a key too, and rows that repeat an id with another text get another one. Ids must lie within 47 bits.
+    If any id is null or repeated, it is a 64-bit hash of id and text instead, so that only equal rows share it.
     """
-    check = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).bitwiseAND(F.lit(65535))
-    return F.shiftleft(F.coalesce("doc_id", F.lit(0)).cast("long"), 16) + check
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return F.col("doc_id").cast("long")
+    return F.xxhash64("doc_id", "text")
 
 
 def sized(notes: DataFrame) -> DataFrame:
