@@ -52,6 +52,10 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
     s.add_argument("--store", required=True)
     s.add_argument("--quarantine", required=True)
 
+    s = sub.add_parser("refresh-mood", help="newly arrived event lines -> band summary after each day")
+    s.add_argument("--input", required=True)
+    s.add_argument("--store", required=True)
+
     s = sub.add_parser("world-mood-maps", help="all stages in one run")
     for name in ("manifest", "archives", "places", "codes", "shapes", "output"):
         s.add_argument(f"--{name}", required=True)
@@ -79,6 +83,9 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
             from .plans.event_store import merge_into_store
             lines = spark.read.parquet(a.input)
             merge_into_store(spark, lines, a.store, a.quarantine)
+        elif a.job == "refresh-mood":
+            from .plans.mood_refresh import refresh_mood
+            refresh_mood(spark, spark.read.parquet(a.input), a.store)
         elif a.job == "world-mood-maps":
             from .plans.world_mood_maps import run_world_mood_maps
             run_world_mood_maps(spark, a.manifest, a.archives, a.places, a.codes, a.shapes, a.output,
