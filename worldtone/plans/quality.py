@@ -1,10 +1,10 @@
-"""Validation outcomes of enriched records: counts, and a clean/quarantine split job."""
+"""The job that splits enriched records into clean and quarantined ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ..operators.validation import quarantine_split, validation_report
+from ..operators.validation import quarantine_split
 
 
 def run_quarantine(spark: SparkSession, input_path: str, output_path: str) -> dict[str, str]:
@@ -15,8 +15,3 @@ def run_quarantine(spark: SparkSession, input_path: str, output_path: str) -> di
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return {"clean": f"{out}/clean", "quarantine": f"{out}/quarantine"}
-
-
-def report(lines: DataFrame) -> DataFrame:
-    """Number of lines per validation outcome."""
-    return validation_report(lines)
