@@ -1,7 +1,11 @@
-"""Builders of synthetic enriched event lines for tests (made-up values, not feed data)."""
+"""Builders of synthetic enriched event lines for tests (made-up values, not feed data), and a plain reading of stored ones."""
 
 from __future__ import annotations
 
+import math
+
+import pyarrow.parquet as pq
+
 TAB = "\t"
 
 
@@ -26,3 +30,26 @@ def record(is_root="1", gold="2", mentions="1", sources="1", articles="1", tone=
 def lines_df(spark, lines):
     rows = [("t.tsv", i + 1, s) for i, s in enumerate(lines)]
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
+
+
+def number(text):
+    try:
+        return float(text)
+    except ValueError:
+        return math.nan
+
+
+def latest_valid(folder):
+    """The fields of every event in its latest publication, if that may be scored."""
+    best: dict[int, tuple] = {}
+    for line in pq.read_table(f"{folder}/event_lines.parquet")["line"].to_pylist():
+        line = line.removesuffix("\r")
+        f = line.split("\t")
+        if f[0].isdigit() and len(f) > 59 and len(f[59]) == 14 and f[59].isdigit():
+            best[int(f[0])] = max(best.get(int(f[0]), (0, "")), (int(f[59]), line))
+    for event_id, (_, line) in best.items():
+        f = line.split("\t")
+        while f and not f[-1]:
+            f.pop()
+        if len(f) == 64 and all(f[i] for i in (25, 30, 31, 32, 33, 34)) and math.isfinite(number(f[34])):
+            yield event_id, f

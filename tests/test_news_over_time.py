@@ -5,23 +5,15 @@ from __future__ import annotations
 import datetime
 import math
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.records import lines_df, record
+from tests.records import latest_valid, lines_df, number, record
 from worldtone import warehouse as W
 from worldtone.operators.responses import conflict_responses
 from worldtone.plans import tone_percentiles
 
 
-def number(text):
-    try:
-        return float(text)
-    except ValueError:
-        return math.nan
-
-
 def date(text):
     try:
         return datetime.datetime.strptime(text, "%Y%m%d").date()
@@ -29,22 +21,6 @@ def date(text):
         return None
 
 
-def latest_valid(folder):
-    """The fields of every event in its latest publication, if that may be scored."""
-    best: dict[int, tuple] = {}
-    for line in pq.read_table(f"{folder}/event_lines.parquet")["line"].to_pylist():
-        line = line.removesuffix("\r")
-        f = line.split("\t")
-        if f[0].isdigit() and len(f) > 59 and len(f[59]) == 14 and f[59].isdigit():
-            best[int(f[0])] = max(best.get(int(f[0]), (0, "")), (int(f[59]), line))
-    for event_id, (_, line) in best.items():
-        f = line.split("\t")
-        while f and not f[-1]:
-            f.pop()
-        if len(f) == 64 and all(f[i] for i in (25, 30, 31, 32, 33, 34)) and math.isfinite(number(f[34])):
-            yield event_id, f
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
     return f"{data_dir}/{request.param}"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import bands, buckets, containment, geocode, influence, layers, manifest, members, news, responses, shifts, tiles, validation
+from .operators import bands, buckets, containment, fair_mood, geocode, hotspots, influence, layers, manifest, members, news, responses, shifts, tiles, validation
 from .operators.partitioning import spread
 from .operators.observations import (event_projection, observations, scored_events,
                                      with_mention_weight)
@@ -206,6 +206,16 @@ def tone_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return tiles.tone_tiles(event_lines(spark, folder))
 
 
+def news_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas of densely packed events, whatever borders they cross."""
+    return hotspots.news_hotspots(event_lines(spark, folder))
+
+
+def fair_country_mood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's mean tone, and its tone once outlets and kinds of event are allowed for."""
+    return fair_mood.fair_country_mood(event_lines(spark, folder))
+
+
 def actor_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Actors ranked by how much other influential actors turn to them."""
     return influence.actor_influence(event_lines(spark, folder))
