@@ -250,3 +250,30 @@ def test_many_and_long_items_take_several_indexes(spark, monkeypatch):
     docs = spark.createDataFrame([(k, f"so {text} it ends") for k, text in items] + [(99, "nothing of these")], "doc_id long, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(20)]
+
+
+def test_leaks_do_not_depend_on_the_order_of_the_items(spark, sf001, monkeypatch):
+    docs, items = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/benchmark.parquet")
+    columns = ["doc_id", "item_id", "first_word", "question_overlap", "answer_overlap"]
+    whole = {tuple(r[:-1]): r.score for r in decontamination.find_leaks(docs, items).select(*columns, "score").collect()}
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 70)
+    mixed = {tuple(r[:-1]): r.score for r in decontamination.find_leaks(docs, items.orderBy(F.xxhash64("text"))).select(*columns, "score").collect()}
+    assert whole and mixed == pytest.approx(whole, rel=1e-5)
+
+
+def test_long_payloads_are_cut_into_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SEGMENT", 100)
+    html = "".join(chr(97 + k % 26) for k in range(1050))
+    pages = spark.createDataFrame([(1, "http://a.example/", html), (2, None, "x" * 100), (3, "http://b.example/", None)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    chunks = warc.read_chunks(spark, f"{tmp_path}/archives").collect()
+    assert {(c.bytes_so_far, c.stated_bytes) for c in chunks if c.last} == {(1050, 1050), (100, 100), (0, 0)}
+    assert all(c.digest_so_far == c.stated_digest for c in chunks if c.last)
+
+
+def test_rows_under_one_id_are_dealt_to_many_slices(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 1000 + 1).cast("int")).alias("text"), F.lit("s").alias("source"))
+    slots = sharding.shard_records(docs, [1.0, 1.0]).collect()
+    assert len({r.shard for r in slots}) == 1 and sorted(r.slot for r in slots) == list(range(4000))
+    mix = mixing.mix_sources(docs, [1.0], 1.5, 2).collect()
+    assert len(mix) == 8000 and sum(r.taken for r in mix) == pytest.approx(1.5 * 4 * 500500, abs=1)

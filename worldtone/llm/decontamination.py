@@ -12,11 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from .tables import sized, staged
 from .text_arrays import distinct, portions, row_numbers, shingle_hashes, word_hashes
 
 #: Passages have two strides of words and start at every stride.
@@ -39,18 +42,55 @@ def split_item(text: str) -> tuple[str, str]:
     return text, ""
 
 
+class Item(NamedTuple):
+    """A test item with its different words (hashes) and the number of items that hold each."""
+
+    item_id: int
+    text: str
+    words: list[int]
+    holders: list[int]
+
+
+class Benchmark(NamedTuple):
+    """What the score of an item depends on beside its own words: the number of all items and their mean length in words."""
+
+    items: int
+    mean_length: float
+
+
+def hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the items' word hashes, in order, as lists."""
+    for batch in batches:
+        words, at = word_hashes(batch["text"])
+        yield batch.append_column("words", pa.LargeListArray.from_arrays(at, words.view(np.int64)).cast(pa.list_(pa.int64())))
+
+
+def with_holders(benchmark: DataFrame) -> tuple[DataFrame, Benchmark]:
+    """The items that are not blank, as rows of ``Item``, and figures of them all. Words are counted over all items."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")).where("trim(text) != ''")
+    items = staged(items.mapInArrow(hash_items, "item_id long, text string, row long, words array<long>"), "items")
+    count, mean = items.agg(F.count("*"), F.coalesce(F.avg(F.size("words")), F.lit(0.0))).first()
+    words = items.select("row", F.explode(F.array_distinct("words")).alias("word"))
+    holders = sized(staged(words.groupBy("word").agg(F.count("*").alias("holders")), "holders"))
+    lists = words.join(holders, "word").groupBy("row").agg(F.collect_list(F.struct("word", "holders")).alias("terms"))
+    terms = [F.coalesce(F.col(f"terms.{c}"), F.array().cast("array<long>")).alias(name) for c, name in (("word", "words"), ("holders", "holders"))]
+    return staged(items.drop("words").join(lists, "row", "left").select("item_id", "text", *terms), "items"), Benchmark(count, mean)
+
+
 class ItemIndex:
     """BM25 impacts of up to ``INDEX_ITEMS`` items, as shares of the score an item needs to be retrieved."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
-        self.ids = [i for i, _ in items]
-        words, at = word_hashes(pa.array([t for _, t in items], pa.string()))
+    def __init__(self, items: list[Item], whole: Benchmark, threshold: float):
+        self.ids = [item.item_id for item in items]
+        words, at = word_hashes(pa.array([item.text for item in items], pa.string()))
         self.terms, term = np.unique(words, return_inverse=True)
         pairs, tf = np.unique(row_numbers(at) * len(self.terms) + term, return_counts=True)
         item, term_of = np.divmod(pairs, max(len(self.terms), 1))
-        df, length = np.bincount(term_of, minlength=len(self.terms)), np.diff(at)
-        idf = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-        impact = idf[term_of] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
+        df, length = np.zeros(len(self.terms)), np.diff(at)
+        for own in items:
+            df[np.searchsorted(self.terms, np.array(own.words, np.int64).view(np.uint64))] = own.holders
+        idf = np.log(1 + (whole.items - df + 0.5) / (df + 0.5))
+        impact = idf[term_of] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(whole.mean_length, 1)))
         best = np.bincount(item, impact, len(items)) * np.minimum(1, 2 * STRIDE / np.maximum(length, 1))  # a passage may hold part of a long item
         blocks = -(-len(items) // BLOCK_ITEMS)
         used, place = np.unique(term_of * blocks + item // BLOCK_ITEMS, return_inverse=True)
@@ -60,7 +100,7 @@ class ItemIndex:
         self.posting = np.zeros((len(self.terms), blocks), np.int32)
         self.posting.flat[used] = np.arange(1, len(used) + 1)
         self.length = length
-        halves = [split_item(t) for _, t in items]
+        halves = [split_item(item.text) for item in items]
         self.parts = [[np.unique(shingle_hashes(*word_hashes(pa.array([part])), size)[0]) for part, size in zip(half, (5, 3))] for half in halves]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.terms >> np.uint64(44)] = True
@@ -99,19 +139,19 @@ class ItemIndex:
         return [float(np.isin(part, shingle_hashes(words, at, size)[0]).mean()) if len(part) else 1.0 for part, size in zip(self.parts[item], (5, 3))]
 
 
-def item_indexes(items: Iterator[tuple[int, str]], threshold: float) -> Iterator[ItemIndex]:
+def item_indexes(items: Iterator[Item], whole: Benchmark, threshold: float) -> Iterator[ItemIndex]:
     """Indexes of consecutive items, each of a bounded size."""
-    held: list[tuple[int, str]] = []
+    held: list[Item] = []
     words = 0
-    for item_id, text in items:
-        size = len(text.split())
+    for item in items:
+        size = len(item.text.split())
         if held and (len(held) == INDEX_ITEMS or words + size > INDEX_WORDS):
-            yield ItemIndex(held, threshold)
+            yield ItemIndex(held, whole, threshold)
             held, words = [], 0
-        held.append((item_id, text))
+        held.append(item)
         words += size
     if held:
-        yield ItemIndex(held, threshold)
+        yield ItemIndex(held, whole, threshold)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, least_overlap: float = 0.5) -> DataFrame:
@@ -120,7 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
     Columns: ``doc_id``, ``item_id``, ``first_word`` (of the best passage that holds it), ``score`` (BM25, 1 is the
     threshold: half of what the item itself would score), ``question_overlap`` and
     ``answer_overlap`` (both at least ``least_overlap``). Null and empty texts and items match
-    nothing; repeated items and documents each match. One scan of the documents takes up to
+    nothing; repeated items and documents each match. Scores depend on how many of all items hold a word, not on the
+    items' order. One scan of the documents takes up to
     ``SCAN_INDEXES`` indexes, about 8,000 items; a larger benchmark takes more scans.
     """
     def leaks_of(indexes: tuple[ItemIndex, ...]):
@@ -145,10 +186,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, le
 
     schema = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
     texts = docs.select("doc_id", "text")
-    items = ((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").where("trim(text) != ''").toLocalIterator())
-    scans = batched(item_indexes(items, threshold), SCAN_INDEXES)
-    found = [texts.mapInArrow(leaks_of(indexes), schema) for indexes in scans]
-    return reduce(DataFrame.union, found or [texts.mapInArrow(leaks_of(()), schema)])
+    items, whole = with_holders(benchmark)
+    scans = batched(item_indexes((Item(*row) for row in items.toLocalIterator()), whole, threshold), SCAN_INDEXES)
+    if whole.items <= INDEX_ITEMS:
+        return texts.mapInArrow(leaks_of(next(scans, ())), schema)
+    # Each scan is run and written before the next one's indexes are built, so the driver holds one scan's indexes.
+    return reduce(DataFrame.union, [staged(texts.mapInArrow(leaks_of(indexes), schema), "leaks") for indexes in scans])
 
 
 LEAK_COLUMNS = ["doc_id", "item_id", "first_word", "score", "question_overlap", "answer_overlap"]

@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.0,
     targets = staged(targets, "targets")
     budget = targets.agg(F.coalesce(F.sum(F.floor("target")), F.lit(0))).first()[0]
     same = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null")).alias("queue")
-    queued = running_totals(sizes.select("*", same), ["queue"], hash_fraction(F.lit("mix"), F.col(key)), [key, "size"],
+    queued = running_totals(sizes.select("*", same), ["queue"], hash_fraction(F.lit("mix"), F.col(key), F.col("size")), [key, "size"],
                             {"before": F.col("size"), "row_in_source": F.lit(1)}, rows)
     queued = queued.join(targets.select(same, "source_size", "target"), "queue")
 
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: list[float], total_share: float = 1.0,
     passes = (queued.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
               .withColumn("finish", F.try_divide(start + F.col("size"), F.col("target"))).withColumn("served", served))
     # A document taken in part ends at virtual time 1. Those not taken count for nothing, wherever they stand.
-    place = F.when(F.col("served") > 0, F.least(F.col("finish"), F.lit(1.0))).otherwise(hash_fraction(F.lit("rest"), F.col(key)))
+    place = F.when(F.col("served") > 0, F.least(F.col("finish"), F.lit(1.0))).otherwise(hash_fraction(F.lit("rest"), F.col(key), F.col("size"), F.col("row_in_source")))
     merged = running_totals(passes, [], place, ["finish", key, "row_in_source", "queue"],
                             {"mix_offset": F.col("served")}, rows * max_repeats)
     taken = F.greatest(F.lit(0), F.least(F.col("served"), F.lit(budget) - F.col("mix_offset"))).cast("long")

@@ -39,6 +39,6 @@ def shard_records(docs: DataFrame, weights: list[float], key: str = "doc_id", te
         F.col(key), (F.octet_length(content) + 8).cast("long").alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"),
         rendezvous_shard(F.col(key), weights).cast("int").alias("shard"),
         rendezvous_shard(F.col(key), [*weights, next_weight]).cast("int").alias("grown_shard")), "shards")
-    return (running_totals(placed, ["shard"], hash_fraction(F.lit("slot"), F.col(key)), [key, "text_crc32"],
+    return (running_totals(placed, ["shard"], hash_fraction(F.lit("slot"), F.col(key), F.col("text_crc32")), [key, "text_crc32"],
                            {"slot": F.lit(1)}, placed.count())
             .select(key, "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"))

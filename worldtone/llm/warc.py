@@ -79,7 +79,8 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, da
         return F.concat(F.concat(F.lit("WARC/1.1\r\nWARC-Type: "), head, common, more, refers, F.when(first, "\r\nContent-Type: application/http; msgtype=response").otherwise(""),
                                  F.lit("\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit("\r\n\r\n")).cast("binary"), block)
 
-    records = rows.select(F.explode(F.transform(F.sequence(F.lit(1), segments), segment)).alias("value"))
+    # Numbers come first and each row cuts its own segment, so no task holds all segments of a payload at once.
+    records = rows.withColumn("number", F.explode(F.sequence(F.lit(1), segments))).select(segment(F.col("number")).alias("value"))
     records.select(F.col("value").cast("string")).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
 
 
