@@ -70,6 +70,16 @@ def test_ingest_job_outputs_and_report(spark, sf001):
     assert reasons == {"unreadable archive", "listed but missing"}
 
 
+def test_ingest_job_takes_the_first_archives(spark, sf001):
+    from worldtone.plans.ingest import first_archives, run_ingest
+    out = tempfile.mkdtemp(prefix="worldtone-ingest-")
+    paths = run_ingest(spark, f"{sf001}/feed_manifest.parquet", f"{sf001}/event_archives.parquet", f"{sf001}/places.parquet", f"{out}/ingest", max_archives=4)
+    names = {r.url.rsplit("/", 1)[-1] for r in W.manifest_filter(spark, sf001).orderBy("line_no").limit(4).collect()}
+    want = sorted(r for r in W.ingest_events(spark, sf001).collect() if r.archive in names)
+    assert want and sorted(spark.read.parquet(paths["records"]).collect()) == want
+    assert first_archives(W.feed_manifest(spark, sf001), 0).count() == 0
+
+
 def test_ingest_job_from_text_manifest_and_zip_folder(spark, sf001):
     import duckdb
     from worldtone.plans.ingest import run_ingest

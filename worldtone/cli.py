@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
     s.add_argument("--places", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--skip-lines", type=int, default=1)
+    s.add_argument("--max-archives", type=int, default=None, help="take only the first so many listed archives")
 
     s = sub.add_parser("country-mood", help="event lines -> band summary table and tuple text")
     s.add_argument("--input", required=True)
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None, stop: bool = True) -> None:
     with work_dirs_removed(spark):
         if a.job == "ingest":
             from .plans.ingest import run_ingest
-            print(run_ingest(spark, a.manifest, a.archives, a.places, a.output, a.skip_lines))
+            print(run_ingest(spark, a.manifest, a.archives, a.places, a.output, a.skip_lines, a.max_archives))
         elif a.job == "country-mood":
             from .plans.country_mood import run_country_mood
             run_country_mood(spark, a.input, a.output, fmt=a.format)

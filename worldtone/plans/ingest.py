@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.text import TAB, double_field, field, split_fields, url_basename
 from ..operators.geocode import geocode_records
 from ..operators.joins import join_checked, materialize
-from ..operators.manifest import manifest_filter, selected_names
+from ..operators.manifest import manifest_filter, manifest_head, selected_names
 from ..operators.members import skip_first_lines
 from ..sinks.text import write_event_tsv
 from ..sources.archives import archive_rows
@@ -60,6 +60,12 @@ def enrich_records(records: DataFrame, places: DataFrame) -> DataFrame:
     return coded.select(*RECORD_KEYS, F.array_join(full, TAB, "").alias("line"))
 
 
+def first_archives(manifest: DataFrame, most: int) -> DataFrame:
+    """``manifest`` up to the line of its ``most``-th export URL; repeated URLs count each time."""
+    last = manifest_head(manifest_filter(manifest).select("line_no"), most).agg(F.max("line_no")).first()[0]
+    return manifest.limit(0) if last is None else manifest.filter(F.col("line_no") <= last)
+
+
 def ingest_events(manifest: DataFrame, archives: DataFrame, places: DataFrame,
                   skip_lines: int = 1) -> DataFrame:
     """(archive, member, line_no, line) of every enriched record."""
@@ -91,12 +97,12 @@ def reconcile_archives(manifest: DataFrame, archives: DataFrame, skip_lines: int
 
 
 def run_ingest(spark: SparkSession, manifest_path: str, archives_path: str, places_path: str,
-               output_path: str, skip_lines: int = 1) -> dict[str, str]:
+               output_path: str, skip_lines: int = 1, max_archives: int | None = None) -> dict[str, str]:
     """Job entry point.
 
     ``manifest_path``: a Parquet table (line_no, line) or a text file; ``archives_path``:
     a folder of ZIP files or a Parquet table (path, content); ``places_path``: Parquet
-    gazetteer. Writes ``records`` (Parquet), ``tsv`` (gzip text), ``report`` (missing
+    gazetteer; ``max_archives``: only the first so many export URLs. Writes ``records`` (Parquet), ``tsv`` (gzip text), ``report`` (missing
     and unreadable archives).
     """
     from ..sources.text_lines import numbered_lines
@@ -105,6 +111,8 @@ def run_ingest(spark: SparkSession, manifest_path: str, archives_path: str, plac
         manifest = spark.read.parquet(manifest_path).select("line_no", "line")
     else:
         manifest = numbered_lines(spark, manifest_path).select("line_no", "line")
+    if max_archives is not None:
+        manifest = first_archives(manifest, max_archives)
     if archives_path.endswith(".parquet"):
         archives = spark.read.parquet(archives_path).select("path", "content")
     else:
