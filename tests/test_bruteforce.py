@@ -1,6 +1,10 @@
 """Queries without reference SQL checked against direct single-machine restatements."""
 
 import hashlib
+import io
+import json
+import re
+import zipfile
 from collections import Counter
 
 import duckdb
@@ -119,3 +123,36 @@ def test_geojson_sink_matches_layer_rows(spark, sf001):
         want.setdefault(("absolute", r.band, r.bucket), []).append(r.alpha3)
     for key, ids in want.items():
         assert docs[key] == (len(ids), sorted(ids))
+
+
+def test_merged_files_hold_every_line_but_the_first(spark, sf001):
+    want = Counter()
+    for path, content in duckdb.sql(f"select path, content from '{sf001}/event_archives.parquet'").fetchall():
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except zipfile.BadZipFile:
+            continue
+        for member in archive.namelist():
+            text = archive.read(member).decode("utf-8", "ignore")
+            lines = text.removesuffix("\n").split("\n") if text else []
+            want.update((path.rsplit("/", 1)[-1], member, k, line.removesuffix("\r")) for k, line in enumerate(lines, 1) if k > 1)
+    assert want and Counter(tuple(r) for r in W.merge_files(spark, sf001).collect()) == want
+
+
+def test_layer_rows_carry_their_countries_shapes(spark, sf001):
+    alpha3 = dict(duckdb.sql(f"select alpha2, alpha3 from '{sf001}/country_codes.parquet'").fetchall())
+    shapes = {}
+    for (text,) in duckdb.sql(f"select feature from '{sf001}/country_shapes.parquet'").fetchall():
+        try:
+            feature = json.loads(re.sub(r"np\.float64\(([^)]*)\)", r"\1", text))
+        except ValueError:
+            continue
+        shapes[feature["id"]] = (feature["properties"]["name"], feature["geometry"])
+    want = {(r.band, alpha3[r.country]): (r.impact, r.tone, *shapes[alpha3[r.country]])
+            for r in W.country_mood(spark, sf001).collect() if alpha3.get(r.country) in shapes}
+    got = W.layer_join(spark, sf001).collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        impact, tone, name, geometry = want[r.band, r.alpha3]
+        assert (r.value, r.tone) == (pytest.approx(impact), pytest.approx(tone))
+        assert (r.name, json.loads(r.geometry)) == (name, geometry)
