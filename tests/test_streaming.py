@@ -2,17 +2,20 @@
 
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from worldtone import warehouse as W
 from worldtone.operators.bands import band_means
+from worldtone.streaming.archive_stream import start_archive_stream
 from worldtone.streaming.common import latest_snapshot, run_to_end
 from worldtone.streaming.event_streams import (start_country_mood_stream, start_tone_range_stream,
                                                summary_from_bins, tone_bin)
 from worldtone.streaming.manifest_stream import start_manifest_stream
 from tests.compare import same_rows
+from tests.records import record
 
 
 def _waves(df):
@@ -65,3 +68,19 @@ def test_manifest_stream_emits_each_line_once(spark, sf001, scratch):
     run_to_end(start_manifest_stream(spark, src, out, ckpt))
     got = spark.read.parquet(out).select("line_no", "url").collect()
     assert sorted(got) == sorted(W.manifest_filter(spark, sf001).collect())
+
+
+def test_archive_stream_takes_small_archives_together(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i in range(5):  # made-up archives
+        with zipfile.ZipFile(f"{src}/{i}.export.CSV.zip", "w") as archive:
+            archive.writestr(f"{i}.export.CSV", "header\n" + record(cc=None, event_id=str(i)) + "\n")
+    manifest = spark.createDataFrame([(i, f"1 x http://feed.example/{i}.export.CSV.zip") for i in range(5)], "line_no bigint, line string")
+    places = spark.createDataFrame([(1, 1.0, 1.0, "AA"), (2, 3.0, 3.0, "BB")], "place_id bigint, lat double, lon double, country_code string")
+    for name, limit, n_batches in (("together", {}, 1), ("apart", {"max_bytes_per_trigger": 1}, 5)):
+        out = os.path.join(scratch, name)
+        run_to_end(start_archive_stream(spark, src, manifest, places, out, f"{out}-ckpt", **limit))
+        rows = spark.read.parquet(f"{out}/records")
+        assert sorted(r.archive for r in rows.collect()) == [f"{i}.export.CSV.zip" for i in range(5)]
+        assert rows.select("batch_id").distinct().count() == n_batches

@@ -20,16 +20,25 @@ from .common import snapshot_path
 
 RECORD_SCHEMA = "archive string, member string, line_no int, line string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+#: Zipped bytes in a micro-batch. Each batch has a fixed cost (its archives are matched, unzipped and geocoded in jobs of their own).
+BATCH_BYTES = 256 * 1024 * 1024
 
 
 def start_archive_stream(spark: SparkSession, archive_dir: str, manifest: DataFrame, places: DataFrame,
                          output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                         skip_lines: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting ZIP files arriving in ``archive_dir``; returns the running query."""
+                         skip_lines: int = 1, available_now: bool = True,
+                         max_bytes_per_trigger: int = BATCH_BYTES) -> StreamingQuery:
+    """Start ingesting ZIP files arriving in ``archive_dir``; returns the running query.
+
+    A micro-batch takes waiting archives up to ``max_bytes_per_trigger`` (at least one), so the number of batches
+    grows with the bytes, not with the number of small archives. ``max_files_per_trigger`` limits their number instead.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     arrivals = reader.load(archive_dir).select("path", "content")
     out = output_dir.rstrip("/")
 
