@@ -134,6 +134,22 @@ def test_edited_copies_join_their_original(spark):
     assert got == {k: 0 if k <= 1000 else k for k in range(len(texts))}
 
 
+@pytest.mark.parametrize("copies", [12, 60])
+def test_all_similar_texts_are_linked(spark, monkeypatch, copies):
+    """Copies with 1 to 6 edits: many are similar to some of the others only, whichever shares their bands."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    rng, texts = np.random.default_rng(5), []
+    for copy in range(copies):
+        edits = set(rng.choice(np.arange(5, 295, 6), 1 + copy % 6, replace=False))
+        texts.append([f"x{copy}x{k}" if k in edits else f"w{k}" for k in range(300)])
+    sets = [{tuple(t[k:k + 5]) for k in range(296)} for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert min(links) < copies - 1
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(links))
+
+
 def test_near_duplicates(docs):
     def shingles(t):
         words = "".join(c if c.isascii() and c.isalnum() or not c.isascii() else " " for c in t).translate(

@@ -4,6 +4,10 @@ A text is its set of five-word shingles, weighted by TF-IDF. Improved consistent
 sampling draws samples of this set such that two texts draw the same one with a probability
 equal to their weighted Jaccard similarity. Texts that share a band of samples are compared
 exactly, and groups are the connected components of the pairs that are similar enough.
+
+Every pair of different texts that share a band is compared. Where only few texts share one, their pairs are
+rows. The texts of a crowded band are dealt to blocks; a task compares two blocks by a matrix product and
+returns a spanning forest of their links and the number of links of each text, so rows don't grow with the pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ FREQUENCY_BUCKETS = 1 << 17
 #: Shingles found in up to this share of all documents weigh 1, more common ones less. The smoothing
 #: documents hold nothing, so that few documents don't make their own words look common.
 COMMON, SMOOTHING = 0.25, 1000
+#: Up to so many texts of a band are compared in pairs of rows, more in blocks of about so many texts and bytes.
+FEW, BLOCK_TEXTS, BLOCK_BYTES = 16, 1024, 32 << 20
+#: Columns of a block's matrix that are multiplied at once.
+BLOCK_COLUMNS = 2048
 #: Rows of the table of random numbers; a shingle takes the row of its hash.
 DRAWS = 1 << 15
 
@@ -159,68 +167,138 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(values, pa.float64())], names=["a", "b", "similarity"])
 
 
-def next_bands(members: DataFrame, rest: DataFrame, length: int) -> DataFrame:
-    """(``band``, ``key``, ``node``) of ``rest`` in bands of twice the ``length``: each joined with the band behind it.
-
-    A member without the band behind shares that one with no other text, so it has no longer band either.
-    """
-    behind = members.select("node", F.pmod(F.col("band") - length, F.lit(BANDS)).alias("band"), F.col("key").alias("behind"))
-    return rest.join(members, ["band", "node"]).join(behind, ["band", "node"]).select("band", F.xxhash64("key", "behind").alias("key"), "node")
+def set_elements(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, hash, weight) of all elements of packed sets."""
+    size = [len(s) // 8 for s in sets]
+    hashes = np.frombuffer(b"".join(s[:len(s) // 2] for s in sets), np.uint32)
+    return np.repeat(np.arange(len(sets)), size), hashes, np.frombuffer(b"".join(s[len(s) // 2:] for s in sets), np.float32)
 
 
-def hub_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(members that share a band with others, their pairs): ``band``, ``key``, ``node`` and the pair ``a`` < ``b`` of it and its bucket's hub.
+def shared_weights(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """(left, right) sums of the lesser weights of the elements that two sets share.
 
-    The hub is the text that meets most others in all of its bands: of an original and its edited copies this
-    is the original, to which copies are closer than to each other.
+    An element's weight is cut into steps at the weights it has in any set. Each step is a column, so that
+    a lesser weight is the sum of the steps that both sets have, and the sums are one matrix product.
     """
-    sizes = staged(members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1"), "band_sizes")
-    members = staged(members.join(sized(sizes), ["band", "key"]), "shared_bands")
-    met = staged(members.groupBy("node").agg(F.sum("n").alias("met")), "met")
-    ranked = staged(members.join(met, "node").drop("n"), "ranked_bands")
-    hubs = staged(ranked.groupBy("band", "key").agg(F.max(F.struct("met", "node"))["node"].alias("hub")), "hubs")
-    pairs = ranked.join(sized(hubs), ["band", "key"]).where("node != hub")
-    return members.drop("n"), staged(pairs.select("band", "key", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), "hub_pairs")
+    row, hashes, weight = (np.concatenate(x) for x in zip(set_elements(left), set_elements(right)))
+    is_left = np.arange(len(row)) < sum(len(s) // 8 for s in left)
+    shared = np.intersect1d(hashes[is_left], hashes[~is_left])
+    kept = np.isin(hashes, shared)
+    row, hashes, weight, is_left = row[kept], hashes[kept], weight[kept], is_left[kept]
+    steps, step = np.unique((hashes.astype(np.uint64) << np.uint64(32)) | weight.view(np.uint32), return_inverse=True)
+    heights = (steps & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.float32).astype(float)
+    owner = steps >> np.uint64(32)
+    first = np.searchsorted(owner, owner)
+    rise = heights - np.where(first == np.arange(len(steps)), 0.0, np.roll(heights, 1))
+    out = np.zeros((len(left), len(right)))
+    order = np.argsort(step, kind="stable")
+    row, step, is_left, lowest = row[order], step[order], is_left[order], first[step[order]]
+    for lo in range(0, len(steps), BLOCK_COLUMNS):
+        hi = min(lo + BLOCK_COLUMNS, len(steps))
+        x, y = np.zeros((len(left), hi - lo)), np.zeros((len(right), hi - lo))
+        for matrix, side in ((x, is_left), (y, ~is_left)):
+            at = np.flatnonzero(side & (step >= lo) & (lowest < hi))
+            start = np.maximum(lowest[at], lo)
+            n = np.minimum(step[at] + 1, hi) - start
+            column = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)
+            matrix[np.repeat(row[at], n), column - lo] = 1
+        out += (x * rise[lo:hi]) @ y.T
+    return out
+
+
+def share_earlier(left: list[np.ndarray], right: list[np.ndarray], key: int) -> np.ndarray:
+    """(left, right) whether two texts share a crowded band whose key is below ``key``: their pair belongs there."""
+    earlier = [[k[k < key] for k in side] for side in (left, right)]
+    known = np.intersect1d(*[np.concatenate(side) for side in earlier])
+    x, y = (np.zeros((len(side), len(known)), np.float32) for side in earlier)
+    for matrix, side in zip((x, y), earlier):
+        for i, keys in enumerate(side):
+            matrix[i, np.searchsorted(known, keys[np.isin(keys, known)])] = 1
+    return x @ y.T > 0
+
+
+def spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that connect what the symmetric matrix ``linked`` connects."""
+    new, edges = linked.any(axis=1), []
+    for start in np.flatnonzero(new):
+        todo = [start] if new[start] else []
+        new[start] = False
+        while todo:
+            node = todo.pop()
+            found = np.flatnonzero(linked[node] & new)
+            new[found] = False
+            edges += [(node, other) for other in found]
+            todo += found.tolist()
+    return edges
+
+
+def compare_blocks(least: float):
+    """The texts of one or two blocks of a band to links (``a``, ``b``, 0) that connect the similar ones, and (``a``, ``a``, number of links)."""
+    def run(rows: pa.Table) -> pa.Table:
+        part, node, total = (rows[c].to_numpy() for c in ("part", "node", "total"))
+        sets, bands = rows["set"].to_pylist(), [np.array(k, np.int64) for k in rows["crowded"].to_pylist()]
+        one = rows["i"][0].as_py() == rows["j"][0].as_py()
+        left = np.flatnonzero(part == rows["i"][0].as_py())
+        right = left if one else np.flatnonzero(part == rows["j"][0].as_py())
+        shared = shared_weights(*[[sets[k] for k in side] for side in (left, right)])
+        similar = shared / (total[left][:, None] + total[right] - shared) >= least
+        similar &= ~share_earlier(*[[bands[k] for k in side] for side in (left, right)], rows["key"][0].as_py())
+        linked = np.zeros((len(node), len(node)), bool)
+        linked[np.ix_(left, right)] = similar
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        edges, n = np.array(spanning_forest(linked), np.int64).reshape(-1, 2), linked.sum(axis=1)
+        some = np.flatnonzero(n)
+        return pa.table({"a": np.append(node[edges[:, 0]], node[some]), "b": np.append(node[edges[:, 1]], node[some]),
+                         "n": np.append(np.zeros(len(edges), np.int64), n[some])})
+    return run
 
 
 def text_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(``node``, ``set``, ``total``) of ``nodes``: the weighted set of one of the texts of each."""
+    """(``node``, ``set``, ``total``, ``crowded``) of ``nodes``: the weighted set of one of the texts of each."""
     holders = staged(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node"), "holders")
     sets = (join_ids(docs.select("doc_id", "text"), holders, "left_semi").mapInArrow(weighted_sets(weights), "doc_id long, set binary, total double")
-            .join(holders, "doc_id").select("node", "set", "total"))
+            .join(holders, "doc_id").select("node", "set", "total", "crowded"))
     return staged(sets.dropDuplicates(["node"]), "sets")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose exact weighted Jaccard similarity is at least ``least``."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
-    return both.mapInArrow(compare, "a long, b long, similarity double").where(F.col("similarity") >= least)
-
-
-def link_texts(docs: DataFrame, signed: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """The links (``a``, ``b``) between similar texts, enough to connect those that share a band.
-
-    In each bucket of a band all members are compared with one hub. If some are not similar to it, all but the hub
-    go on to bands twice as long, where less similar texts no longer meet, and are compared with the hubs there,
-    until none are left or a band holds all samples. So the pairs grow with the members, not with their square.
-    """
+    """The pairs (``a``, ``b``) whose exact weighted Jaccard similarity is at least ``least``; those that share a crowded band are left to it."""
+    both = pairs
+    for x in ("a", "b"):
+        both = both.join(sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}"), F.col("crowded").alias(f"crowded_{x}")), x)
+    both = both.where(~F.arrays_overlap("crowded_a", "crowded_b")).select("a", "b", "set_a", "set_b")
+    return both.mapInArrow(compare, "a long, b long, similarity double").where(F.col("similarity") >= least).select("a", "b")
+
+
+def crowd_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links and numbers of links, as ``compare_blocks`` returns them, of the texts (``key``, ``node``) of crowded bands."""
+    crowds = staged(members.join(sets, "node"), "crowds")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("set")) / BLOCK_BYTES))
+    parts = staged(crowds.groupBy("key").agg(parts.cast("int").alias("parts")), "parts")
+    dealt = crowds.join(sized(parts), "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = dealt.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "set", "total", "crowded")
+    return staged(blocks.groupBy("key", "i", "j").applyInArrow(compare_blocks(least), "a long, b long, n long"), "crowd_links")
+
+
+def link_texts(docs: DataFrame, signed: DataFrame, weights: np.ndarray, least: float) -> tuple[DataFrame, DataFrame]:
+    """(links ``a``, ``b`` that connect all similar texts that share a band, number of all such links ``n_links`` of each ``node``)."""
     nodes = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
-    members, pairs = hub_pairs(staged(nodes.select("node", F.posexplode("bands").alias("band", "key")), "bands"))
-    sets = text_sets(docs, signed, members.select("node").distinct(), weights)
-    compared = pairs.select("a", "b").distinct()
-    links = staged(similar_pairs(compared, sets, least), "similar")
-    length = 1
-    while length < BANDS:
-        unlike = staged(pairs.join(links, ["a", "b"], "left_anti").select("band", "key").distinct(), "open_buckets")
-        if unlike.isEmpty():
-            break
-        rest = pairs.join(sized(unlike), ["band", "key"], "left_semi").select("band", "node")
-        members, pairs = hub_pairs(staged(next_bands(members, rest, length), "bands"))
-        new = staged(pairs.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(staged(similar_pairs(new, sets, least), "similar"))
-        compared, length = compared.union(new), 2 * length
-    return links
+    bands = staged(nodes.select("node", F.explode("bands").alias("key")), "bands")
+    sizes = staged(bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "band_sizes")
+    members = staged(bands.join(sized(sizes), "key"), "shared_bands")
+    crowded = F.col("n") > FEW
+    sets = text_sets(docs, signed, members.groupBy("node").agg(F.collect_list(F.when(crowded, F.col("key"))).alias("crowded")), weights)
+    few = members.where(~crowded)
+    pairs = few.select("key", F.col("node").alias("a")).join(few.select("key", F.col("node").alias("b")), "key").where("a < b")
+    links = staged(similar_pairs(staged(pairs.select("a", "b").distinct(), "pairs"), sets, least), "similar")
+    counts = links.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).alias("n"))
+    if not sizes.where(crowded).isEmpty():
+        found = crowd_links(members.where(crowded).select("key", "node"), sets, least)
+        links = links.union(found.where("a != b").select("a", "b"))
+        counts = counts.union(found.where("a = b").select("a", "n"))
+    return links, counts.groupBy("node").agg(F.sum("n").alias("n_links"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -244,15 +322,13 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest doc_id of its class) and ``n_links``.
 
-    ``n_links`` counts the different texts that its text was found similar to; texts that are already
-    of one class are not compared further, so it can be similar to more. Copies share a class without links. Texts without words (null, empty, only signs) are classes of their own;
+    ``n_links`` counts the different texts that its text is similar to. Copies share a class without links. Texts without words (null, empty, only signs) are classes of their own;
     texts of fewer than five words are one shingle. Rows with a null id follow their text's class.
     """
     weights = shingle_weights(docs)
     signed = staged(docs.select("doc_id", "text").mapInArrow(sign(weights), "doc_id long, node long, bands array<long>"), "signed")
-    links = link_texts(docs, signed, weights, least)
+    links, degree = link_texts(docs, signed, weights, least)
     roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     linked = staged(roots.join(degree, "node"), "linked")
     rooted = staged(signed.select("doc_id", "node").join(linked, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "rooted")
