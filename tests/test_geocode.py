@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from worldtone.operators import geocode
 from worldtone.operators.geocode import nearest_places
 
 
@@ -71,3 +72,12 @@ def test_warehouse_nearest_country_matches_brute_force(spark, sf001):
         d = np.sqrt((la - a) ** 2 + (lo - b) ** 2)
         i = np.flatnonzero(d == d.min())[0]
         assert (pid, cc) == (int(ids[i]), pl[i][3])
+
+
+def test_points_of_sparse_areas_are_found_in_wider_cells(spark, monkeypatch):
+    monkeypatch.setattr(geocode, "_descend", lambda *args: pytest.fail("no point needs the tree"))
+    grid = [(30 * i + j, float(i), float(j), "AA") for i in range(30) for j in range(30)]
+    places = _places(spark, grid + [(900, 60.0, 60.0, "BB"), (901, 60.0, 63.0, "CC")])
+    points = _points(spark, [(3.2, 4.1), (62.5, 60.0), (60.0, 61.5), (50.0, 60.0)])
+    got = {(r.lat, r.lon): (r.place_id, r.dist) for r in nearest_places(points, places).collect()}
+    assert got == {(3.2, 4.1): (94, pytest.approx(0.05 ** 0.5)), (62.5, 60.0): (900, 2.5), (60.0, 61.5): (900, 1.5), (50.0, 60.0): (900, 10.0)}

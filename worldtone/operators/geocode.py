@@ -9,7 +9,8 @@ Plan:
 1. a grid is sized from the places alone, so that its cells mostly hold few places;
 2. each distinct point equi-joins the places in the 3x3 block of cells around it,
    and its best candidate is accepted when its distance is below the cell side:
-   every place outside the block is at least that far away;
+   every place outside the block is at least that far away; points without such a
+   candidate try two grids of wider cells;
 3. the other points (far from all places, or among very many) descend a tree of
    nested place cells, keeping only cells that can hold their nearest place.
 
@@ -34,6 +35,8 @@ from .joins import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, is_small, j
 MAX_PLACES_PER_CELL = 8
 #: A point meets at most this many places in the grid; fuller blocks are left to the tree.
 MAX_PLACES_PER_BLOCK = 128
+#: Points far from the places around them look into so many grids, each with cells four times as wide, before the tree.
+GRIDS = 3
 #: Cell sides are powers of four, so that cells nest exactly; this is the smallest exponent (about 1e-6 degrees).
 FINEST = -10
 #: The tree starts at the smallest cells of which there are up to this many.
@@ -83,31 +86,42 @@ def _cell_sizes(places: DataFrame) -> list:
 
 
 def _block(pl: DataFrame, c: float) -> DataFrame:
-    """The places in the 3x3 block of cells around each cell, except for blocks that hold too many."""
+    """One row per cell with the ``places`` in the 3x3 block of cells around it; blocks that hold too many are left out."""
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     block = (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
              .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
              .select("place_id", "plat", "plon", "country_code",
                      (F.col("ci") + F.col("di")).alias("ci"), (F.col("cj") + F.col("dj")).alias("cj")))
-    few = block.groupBy("ci", "cj").count().filter(F.col("count") <= MAX_PLACES_PER_BLOCK)
-    return block.join(few, ["ci", "cj"], "left_semi")
+    few = block.groupBy("ci", "cj").count().filter(F.col("count") <= MAX_PLACES_PER_BLOCK).select("ci", "cj")
+    return (block.join(few, ["ci", "cj"], "left_semi").groupBy("ci", "cj")
+            .agg(F.collect_list(F.struct("plat", "plon", "place_id", "country_code")).alias("places")))
 
 
-def _best_in_block(points: DataFrame, block: DataFrame, c: float) -> DataFrame:
-    """(lat, lon, dist, place_id, country_code) of the nearest place in each point's 3x3 block.
+def _best_in_blocks(points: DataFrame, pl: DataFrame, sides: list[float], broadcast: bool) -> DataFrame:
+    """(lat, lon, near, dist, place_id, country_code) of the nearest place in the 3x3 blocks around each point.
 
-    The minimum of (dist, place_id, country_code) orders by distance, then by the
-    lowest place_id. The aggregate sorts each task's candidates locally and
-    shuffles one partial row per point, never the candidate pairs. A point without
-    any candidate keeps a null distance.
+    The ``sides`` ascend; only points whose best candidate may not be the nearest place (``near`` is
+    false) look into the next larger block. The minimum of (dist, place_id, country_code) orders by
+    distance, then by the lowest place_id. A point meets one row that holds all places of its block,
+    so its candidates are compared where they are and never become rows to be sorted. A point
+    without any candidate keeps a null distance.
     """
-    cells = points.select("lat", "lon", *_cell(c, "lat", "lon"))
-    dlat, dlon = F.col("lat") - F.col("plat"), F.col("lon") - F.col("plon")
-    cand = cells.join(block, ["ci", "cj"], "left").select(
-        "lat", "lon", F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"), "place_id",
-                               "country_code").alias("b"))
-    return (cand.groupBy("lat", "lon").agg(F.min("b").alias("b"))
-            .select("lat", "lon", "b.dist", "b.place_id", "b.country_code"))
+    def candidate(place: F.Column) -> F.Column:
+        dlat, dlon = F.col("lat") - place["plat"], F.col("lon") - place["plon"]
+        return F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"), place["place_id"].alias("place_id"),
+                        place["country_code"].alias("country_code"))
+
+    best = points.select("lat", "lon", F.lit(False).alias("near"),
+                         F.lit(None).cast("struct<dist:double,place_id:bigint,country_code:string>").alias("b"))
+    for c in sides:
+        block = _block(pl, c)
+        ci, cj = _cell(c, "lat", "lon")
+        cells = best.select("*", F.when(~F.col("near"), ci).alias("ci"), cj)  # found points match no block
+        best = (cells.join(F.broadcast(block) if broadcast else block, ["ci", "cj"], "left")
+                .select("lat", "lon", "near", "b", F.array_min(F.transform("places", candidate)).alias("new"))
+                .select("lat", "lon", (F.col("near") | F.coalesce(F.col("new.dist") < F.lit(c * _SAFETY), F.lit(False))).alias("near"),
+                        F.coalesce("new", "b").alias("b")))
+    return best.select("lat", "lon", "near", "b.dist", "b.place_id", "b.country_code")
 
 
 def _tree_level(pl: DataFrame, parent: float | None, side: float | None) -> DataFrame:
@@ -173,13 +187,11 @@ def nearest_places(points: DataFrame, places: DataFrame,
     if n_places == 0:
         return pts.sparkSession.createDataFrame([], "lat double, lon double, place_id bigint, country_code string, dist double")
     sizes = _cell_sizes(pl)
-    c = max((s["c"] for s in sizes if s["usual"] <= MAX_PLACES_PER_CELL), default=sizes[0]["c"])
-    block = _block(pl, c)
-    if 9 * n_places <= max_broadcast_rows and 9 * place_bytes <= DEFAULT_BROADCAST_BYTES:
-        block = F.broadcast(block)
-    best = materialize(_best_in_block(pts, block, c), "nearest")
-    near = F.coalesce(F.col("dist") < F.lit(c * _SAFETY), F.lit(False))
-    found, pending = best.filter(near).select(*columns), best.filter(~near)
+    first = max((i for i, s in enumerate(sizes) if s["usual"] <= MAX_PLACES_PER_CELL), default=0)
+    sides = [s["c"] for s in sizes[first:first + GRIDS]]
+    small = 9 * n_places <= max_broadcast_rows and 9 * len(sides) * place_bytes <= DEFAULT_BROADCAST_BYTES
+    best = materialize(_best_in_blocks(pts, pl, sides, small), "nearest")
+    found, pending = best.filter("near").select(*columns), best.filter(~F.col("near"))
     if pending.isEmpty():
         return found
     rest = materialize(_descend(pending, pl, sizes, n_places, max_broadcast_rows), "nearest")
