@@ -26,7 +26,8 @@ from ..operators.joins import join_checked, materialize
 from ..operators.news import first_date
 from ..operators.observations import fan_out, project_events, with_impact
 from ..operators.store import store_candidates
-from ..operators.validation import valid_records
+from ..operators.validation import shape_ok, tone_ok
+from ..sources.events import with_fields
 
 EVENTS = "run int, day date, event_id bigint, date_added bigint, line string, valid boolean, tone double, impact double, actor1_cc string, actor2_cc string, action_cc string"
 CHANGES = "run int, day date, country string, tone double, impact double, n bigint"
@@ -63,10 +64,10 @@ def latest_of_day(rows: DataFrame) -> DataFrame:
 
 
 def scored(publications: DataFrame) -> DataFrame:
-    """Adds ``valid`` and the ``MEASURES``, null for publications that may not be scored."""
-    keys = ["day", "event_id"]
-    events = with_impact(project_events(valid_records(publications.select(*keys, "line")), keys)).select(*keys, F.lit(True).alias("valid"), *MEASURES)
-    return publications.join(events, keys, "left").withColumn("valid", F.coalesce("valid", F.lit(False)))
+    """Adds ``valid`` and the ``MEASURES``, null for publications that may not be scored. Rows stay where they are."""
+    valid = F.coalesce(shape_ok() & tone_ok(), F.lit(False)).alias("valid")
+    events = with_impact(project_events(with_fields(publications), [*publications.columns, valid]))
+    return events.select(*publications.columns, "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in MEASURES])
 
 
 def changes_from(events: DataFrame, first: datetime.date) -> DataFrame:
@@ -82,13 +83,19 @@ def changes_from(events: DataFrame, first: datetime.date) -> DataFrame:
 
 
 def summaries_from(changes: DataFrame, days: list[datetime.date]) -> DataFrame:
-    """The band summary after each of ``days``, of all changes up to then. All changes up to the first day are added up once."""
+    """The band summary after each of ``days``, of all changes up to then. All changes up to the first day are added up once.
+
+    Equal observations are stored once, with the steps of their number. The days on which they
+    count are rows only within a task, which adds them up per day and country.
+    """
     start = F.greatest("day", F.lit(days[0]))
-    counts = materialize(changes.groupBy("country", "tone", "impact", start.alias("start")).agg(F.sum("n").alias("n")), "counts")
-    shown = F.filter(F.lit(days), lambda day: day >= F.col("start"))
-    live = (counts.select("country", "tone", "impact", "n", F.explode(shown).alias("day")).groupBy("day", "country", "tone", "impact")
-            .agg(F.sum("n").alias("n")).filter("n > 0"))
-    live = materialize(live, "observations")
+    counts = changes.groupBy("country", "tone", "impact", start.alias("start")).agg(F.sum("n").alias("n")).filter("n != 0")
+    steps = F.array_sort(F.collect_list(F.struct("start", "n"))).alias("steps")
+    counts = materialize(counts.groupBy("country", "tone", "impact").agg(steps), "counts")
+    shown = F.filter(F.lit(days), lambda day: day >= F.col("steps")[0]["start"])
+    so_far = F.aggregate("steps", F.lit(0).cast("bigint"), lambda n, step: n + F.when(step["start"] <= F.col("day"), step["n"]).otherwise(0))
+    number = F.when(F.size("steps") == 1, F.col("steps")[0]["n"]).otherwise(so_far)
+    live = counts.select("*", F.explode(shown).alias("day")).select("day", "country", "tone", "impact", number.alias("n")).filter("n > 0")
     ranges = live.groupBy("day", "country").agg(F.min("tone").alias("lo"), F.max("tone").alias("hi"))
     margin = (F.col("hi") - F.col("lo")) * BAND_FRACTION
     cut = join_checked(live, ranges.select("day", "country", (F.col("lo") + margin).alias("low_cut"), (F.col("hi") - margin).alias("high_cut")), ["day", "country"])
@@ -111,7 +118,9 @@ def refresh_mood(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         stored = read_newest(spark, paths["events"], EVENTS)
         run = 1 + (stored.agg(F.max("run")).first()[0] or 0)
         same_days = stored.filter(F.col("day").isin(new_days)).select(*arrived.columns)
-        append(materialize(scored(latest_of_day(same_days.unionByName(arrived))), "scored"), paths["events"], run)
+        if not same_days.isEmpty():
+            arrived = materialize(latest_of_day(same_days.unionByName(arrived)), "publications")
+        append(scored(arrived), paths["events"], run)
         events = read_newest(spark, paths["events"], EVENTS)
         days = sorted(r.day for r in events.filter(F.col("day") >= F.lit(new_days[0])).select("day").distinct().collect())
         # a day without changes gets a row that changes nothing, so that its newest run is known
