@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from worldtone.operators import geocode
-from worldtone.operators.geocode import nearest_places
+from worldtone.operators.geocode import geocode_records, nearest_places
 
 
 def _places(spark, rows):
@@ -81,3 +81,45 @@ def test_points_of_sparse_areas_are_found_in_wider_cells(spark, monkeypatch):
     points = _points(spark, [(3.2, 4.1), (62.5, 60.0), (60.0, 61.5), (50.0, 60.0)])
     got = {(r.lat, r.lon): (r.place_id, r.dist) for r in nearest_places(points, places).collect()}
     assert got == {(3.2, 4.1): (94, pytest.approx(0.05 ** 0.5)), (62.5, 60.0): (900, 2.5), (60.0, 61.5): (900, 1.5), (50.0, 60.0): (900, 10.0)}
+
+
+def _records(spark, pts):
+    """One record per three points."""
+    rows = [(i, *pts[i], *pts[i + 1], *pts[i + 2]) for i in range(0, len(pts) - 2, 3)]
+    return spark.createDataFrame(rows, "id int, " + ", ".join(
+        f"{role}_{x} double" for role in ("actor1", "actor2", "action") for x in ("lat", "lon")))
+
+
+def test_records_near_places_find_their_codes_without_a_lookup_of_points(spark, monkeypatch):
+    for step in ("nearest_places", "attach_codes", "_descend"):
+        monkeypatch.setattr(geocode, step, lambda *args, **kwargs: pytest.fail("points were collected"))
+    places = _places(spark, [(30 * i + j, float(i), float(j), f"C{j % 3}") for i in range(30) for j in range(30)])
+    pts = [(1 + 0.7 * i, 20.33 - 0.4 * i) for i in range(30)]
+    got = {r.id: (r.actor1_cc, r.actor2_cc, r.action_cc) for r in geocode_records(_records(spark, pts), places).collect()}
+    codes = [f"C{round(lon) % 3}" for _, lon in pts]
+    assert got == {i: tuple(codes[i:i + 3]) for i in range(0, 30, 3)}
+
+
+@pytest.mark.parametrize("limit", [2_000_000, 0])
+def test_record_codes_match_brute_force(spark, limit):
+    rng = np.random.default_rng(11)
+    plc = np.vstack([rng.normal([40, 100], 0.001, size=(400, 2)).round(5), rng.normal([10, 20], 2, size=(500, 2)).round(1),
+                     rng.uniform([-60, -180], [60, 180], size=(60, 2)).round(3)])
+    rows = [(int(i), float(a), float(b), f"C{i % 7}") for i, (a, b) in enumerate(plc)]
+    near = np.vstack([rng.normal([40, 100], 0.002, size=(60, 2)).round(5), rng.normal([10, 20], 2, size=(300, 2)).round(1) + 0.05,
+                      rng.uniform([-90, -180], [90, 180], size=(60, 2)).round(2)])
+    pts = [tuple(map(float, p)) for p in rng.permutation(near)]
+    # made up for the test: missing and odd coordinates
+    pts += [(None, 3.0), (3.0, float("nan")), (float("inf"), 1.0), (20260301120000.0, 3.0), (1e200, 1.0), (-0.0, 0.0)]
+
+    def code(a, b):
+        if a is None or not np.isfinite(a) or not np.isfinite(b):
+            return ""
+        with np.errstate(over="ignore"):
+            d = np.sqrt((plc[:, 0] - a) ** 2 + (plc[:, 1] - b) ** 2)
+        return rows[int(np.flatnonzero(d == d.min())[0])][3]
+
+    found = geocode_records(_records(spark, pts), _places(spark, rows), limit).collect()
+    assert len(found) == len(pts) // 3
+    for r in found:
+        assert (r.actor1_cc, r.actor2_cc, r.action_cc) == tuple(code(*p) for p in pts[r.id:r.id + 3]), r

@@ -16,14 +16,19 @@ Plan:
 
 So neither an odd coordinate nor a dense cluster makes a point meet all places.
 Places sharing exact coordinates collapse to the lowest ``place_id`` first, as
-only it can win. Only distinct points are geocoded; results are joined back.
+only it can win.
+
+Records that only need country codes are not shuffled: their points look into
+blocks of places that are broadcast, and only the few points that no block
+settles descend the tree (see :func:`geocode_records`).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import double_field, field, is_finite
@@ -85,9 +90,18 @@ def _cell_sizes(places: DataFrame) -> list:
                                   F.max("count").alias("most")).orderBy("c").collect())
 
 
-def _block(pl: DataFrame, c: float) -> DataFrame:
-    """One row per cell with the ``places`` in the 3x3 block of cells around it; blocks that hold too many are left out."""
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+def _search_sizes(sizes: list) -> list:
+    """The sizes of the search grids: the largest whose cells mostly hold few places, then wider ones."""
+    first = max((i for i, s in enumerate(sizes) if s["usual"] <= MAX_PLACES_PER_CELL), default=0)
+    return sizes[first:first + GRIDS]
+
+
+def _block(pl: DataFrame, c: float, reach: tuple = (-1, 0, 1)) -> DataFrame:
+    """One row per cell with the ``places`` in the block of cells around it; blocks that hold too many are left out.
+
+    ``reach`` says to which cells a place belongs besides its own; by default, blocks have 3x3 cells.
+    """
+    offsets = F.array(*[F.lit(d) for d in reach])
     block = (pl.select("place_id", "plat", "plon", "country_code", *_cell(c, "plat", "plon"))
              .withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
              .select("place_id", "plat", "plon", "country_code",
@@ -187,8 +201,7 @@ def nearest_places(points: DataFrame, places: DataFrame,
     if n_places == 0:
         return pts.sparkSession.createDataFrame([], "lat double, lon double, place_id bigint, country_code string, dist double")
     sizes = _cell_sizes(pl)
-    first = max((i for i, s in enumerate(sizes) if s["usual"] <= MAX_PLACES_PER_CELL), default=0)
-    sides = [s["c"] for s in sizes[first:first + GRIDS]]
+    sides = [s["c"] for s in _search_sizes(sizes)]
     small = 9 * n_places <= max_broadcast_rows and 9 * len(sides) * place_bytes <= DEFAULT_BROADCAST_BYTES
     best = materialize(_best_in_blocks(pts, pl, sides, small), "nearest")
     found, pending = best.filter("near").select(*columns), best.filter(~F.col("near"))
@@ -245,13 +258,91 @@ def role_coordinates(fields: str = "fields") -> list:
     return cols
 
 
+def _code_blocks(pl: DataFrame, sides: list[float]) -> DataFrame:
+    """For each side, blocks of 2x2 cells with the coordinates and country codes of their places, by place_id.
+
+    A place is in four blocks instead of nine, and a block whose places share one code holds it once,
+    so the blocks of a large gazetteer stay small enough to be broadcast.
+    """
+    def of_side(side: float) -> DataFrame:
+        ordered = F.array_sort(F.transform("places", lambda p: F.struct(
+            p["place_id"].alias("place_id"), F.coalesce(p["country_code"], F.lit("")).alias("code"), p["plat"].alias("lat"), p["plon"].alias("lon"))))
+        codes = F.col("_places.code")
+        return (_block(pl, side, (-1, 0)).select("ci", "cj", ordered.alias("_places"))
+                .select(F.lit(side).alias("_side"), F.col("ci").alias("_ci"), F.col("cj").alias("_cj"),
+                        F.col("_places.lat").alias("_lats"), F.col("_places.lon").alias("_lons"),
+                        F.when(F.size(F.array_distinct(codes)) == 1, F.slice(codes, 1, 1)).otherwise(codes).alias("_codes")))
+
+    return reduce(DataFrame.unionByName, [of_side(side) for side in sides])
+
+
+def _codes_in_blocks(records: DataFrame, blocks: DataFrame, sides: list[float]) -> DataFrame:
+    """Add ``<role>_cc``, the code of the nearest place if a block proves it to be the nearest, else null.
+
+    A point looks into the block whose middle is closest to it, so each place outside is at least half
+    a side away. The blocks are broadcast; records stay where they are. Each best candidate is named
+    once, so that it is not searched again for every mention.
+    """
+    out = records.withColumns({f"{role}_cc": F.lit(None).cast("string") for role, *_ in ROLES})
+    for side in sides:
+        block = F.broadcast(blocks.filter(F.col("_side") == side).drop("_side"))
+        for role, *_ in ROLES:
+            lat, lon, code = F.col(f"{role}_lat"), F.col(f"{role}_lon"), F.col(f"{role}_cc")
+
+            def candidate(plat: F.Column, i: F.Column) -> F.Column:
+                dlat, dlon = lat - plat, lon - F.get("_lons", i)
+                return F.struct(F.sqrt(dlat * dlat + dlon * dlon).alias("dist"), i.alias("i"))
+
+            here = ((F.when(code.isNull(), F.floor(lat / side - 0.5)) == F.col("_ci"))
+                    & (F.floor(lon / side - 0.5) == F.col("_cj")))
+            too_far = F.struct(F.lit(side / 2 * _SAFETY).alias("dist"), F.lit(-1).alias("i"))
+            best = F.least(F.array_min(F.transform("_lats", candidate)), too_far)["i"]
+            found = F.get("_codes", F.least(best, F.size("_codes") - 1))
+            out = out.join(block, here, "left").withColumn(f"{role}_cc", F.coalesce(code, found)).select(*out.columns)
+    return out
+
+
+def _far_points(coded: DataFrame) -> DataFrame:
+    """Distinct usable points of records whose code is still null."""
+    points = [F.when(F.col(f"{role}_cc").isNull(), F.struct(F.col(f"{role}_lat").alias("lat"), F.col(f"{role}_lon").alias("lon")))
+              for role, *_ in ROLES]
+    return coded.select(F.explode(F.array(*points)).alias("p")).select("p.lat", "p.lon").filter(usable_point()).distinct()
+
+
 def geocode_records(records: DataFrame, places: DataFrame,
                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, stage: bool = True) -> DataFrame:
     """Given records with ``<role>_lat/_lon`` columns, add the three nearest-place codes.
 
-    With ``stage`` the records are written once, so the lines behind them are
-    parsed once for both the distinct points and the final code lookup.
+    A gazetteer hardly grows while records do, so its places go to the records: each record finds its
+    codes in broadcast blocks of places, and only points far from all places, or among very many, are
+    collected and searched by the tree. If the blocks are too large to be broadcast, the distinct points
+    are searched and their codes joined back. With ``stage`` the records are written once, so the lines
+    behind them are parsed once for both steps.
     """
+    pl = materialize(prepare_places(places), "places")
+    sizes = [] if pl.isEmpty() else _cell_sizes(pl)
+    sides = [_search_sizes(sizes)[0]["c"] * 2.0 ** k for k in range(GRIDS)] if sizes else []
+    blocks = materialize(_code_blocks(pl, sides), "blocks") if sides else None
+    if blocks is None or not is_small(blocks, GRIDS * max_broadcast_rows, GRIDS * DEFAULT_BROADCAST_BYTES):
+        return _geocode_by_lookup(records, places, max_broadcast_rows, stage)
+    coded = _codes_in_blocks(records, blocks, sides)
+    if stage:
+        coded = materialize(coded, "records")
+    codes = [f"{role}_cc" for role, *_ in ROLES]
+    far = materialize(_far_points(coded), "points")
+    if far.isEmpty():
+        return coded.withColumns({c: F.coalesce(c, F.lit("")) for c in codes})
+    lookup = materialize(_descend(far, pl, sizes, pl.count(), max_broadcast_rows), "nearest")
+    open_code = reduce(Column.__or__, [F.col(f"{role}_cc").isNull() & F.coalesce(usable_point(f"{role}_lat", f"{role}_lon"), F.lit(False))
+                                       for role, *_ in ROLES])
+    rest = attach_codes(coded.filter(open_code).withColumnsRenamed({c: f"_{c}" for c in codes}), lookup,
+                        max_broadcast_rows=max_broadcast_rows)
+    rest = rest.withColumns({c: F.coalesce(f"_{c}", c) for c in codes}).select(*coded.columns)
+    return coded.filter(~open_code).withColumns({c: F.coalesce(c, F.lit("")) for c in codes}).unionByName(rest)
+
+
+def _geocode_by_lookup(records: DataFrame, places: DataFrame, max_broadcast_rows: int, stage: bool) -> DataFrame:
+    """The codes of :func:`geocode_records` by a search of all distinct points and a join with its result."""
     if stage:
         records = materialize(records, "records")
     pts = None

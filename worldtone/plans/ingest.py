@@ -4,8 +4,8 @@
 2. archives whose file name matches a selected URL are opened in tasks;
 3. each member loses its first line; records with under 61 fields are dropped and
    only fields 0-60 are kept;
-4. the three (lat, lon) pairs are geocoded with the exact grid join over the
-   distinct points, and the codes are appended as fields 61-63.
+4. the three (lat, lon) pairs take the code of their exact nearest place, and
+   the codes are appended as fields 61-63.
 
 Archives that are listed but missing, or cannot be opened, are reported.
 """
