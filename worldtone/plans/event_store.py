@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
-from ..operators.store import STORE_COLUMNS, latest_per_event, merge_events
+from ..operators.store import STORE_COLUMNS, merge_events, store_candidates
 
 STORE_SCHEMA = "event_id bigint, date_added bigint, line string"
 VERSION_SCHEMA = "version int, part int, folder string"
@@ -59,18 +59,26 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return read_parts(spark, store_path, latest_parts(spark, store_path)[0])
 
 
+def written_parts(spark: SparkSession, store_path: str, folder: str) -> set[int]:
+    """The parts that a merge wrote into its folder, by the names of their files."""
+    files = _read(spark, f"{store_path.rstrip('/')}/{folder}", STORE_SCHEMA).inputFiles()
+    return {int(file.split("/")[-2].removeprefix("part=")) for file in files}
+
+
 def merge_into_store(spark: SparkSession, lines: DataFrame, store_path: str,
                      quarantine_path: str) -> DataFrame:
     """Merge ``lines`` (with a ``line`` column) and return all events of the new version as written."""
     parts, version = latest_parts(spark, store_path)
-    updates, quarantine = merge_events(None, lines)
-    updates = materialize(updates, "updates")
-    touched = {row["part"] for row in updates.select(part_of().alias("part")).distinct().collect()}
-    stored = read_parts(spark, store_path, {part: folder for part, folder in parts.items() if part in touched})
+    parsed = materialize(store_candidates(lines), "parsed_lines")
+    stored = None
+    if parts:  # what the store holds of the lines' parts is merged with them
+        touched = {row["part"] for row in parsed.filter("eligible").select(part_of().alias("part")).distinct().collect()}
+        stored = read_parts(spark, store_path, {part: folder for part, folder in parts.items() if part in touched})
+    events, quarantine = merge_events(stored, parsed, parsed=True)
     folder = f"merge-{uuid.uuid4().hex}"
-    (latest_per_event(stored.unionByName(updates)).withColumn("part", part_of()).hint("rebalance", F.col("part"))
+    (events.withColumn("part", part_of()).hint("rebalance", F.col("part"))
      .write.partitionBy("part").parquet(f"{store_path.rstrip('/')}/{folder}"))
-    parts |= dict.fromkeys(touched, folder)
+    parts |= dict.fromkeys(written_parts(spark, store_path, folder), folder)
     known = _read(spark, quarantine_path, "line string")
     quarantine = quarantine.join(known, quarantine["line"].eqNullSafe(known["line"]), "left_anti")
     (quarantine.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version")
