@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from worldtone import warehouse as W
 from worldtone.operators.bands import band_means
 from worldtone.streaming.archive_stream import start_archive_stream
-from worldtone.streaming.common import latest_snapshot, run_to_end
-from worldtone.streaming.event_streams import (start_country_mood_stream, start_tone_range_stream,
+from worldtone.streaming.common import latest_snapshot, run_to_end, snapshot_path
+from worldtone.streaming.event_streams import (BINS_SCHEMA, _snapshot_before, start_country_mood_stream, start_tone_range_stream,
                                                summary_from_bins, tone_bin)
 from worldtone.streaming.manifest_stream import start_manifest_stream
 from tests.compare import same_rows
@@ -60,6 +60,18 @@ def test_summary_reads_only_rows_at_cut_offs(spark):
     assert ok, (a, b)
 
 
+def test_a_batch_opens_only_the_last_table_of_bins(spark, scratch):
+    assert _snapshot_before(spark, scratch, 0) is None
+    for batch in (0, 1, 2):
+        bins = spark.createDataFrame([("US", 1, batch + 1, 1.5, 2.0, 1.5, 1.5)], BINS_SCHEMA)
+        bins.write.parquet(snapshot_path(scratch, batch))
+    last = _snapshot_before(spark, scratch, 3)
+    assert {file.split("/")[-2] for file in last.inputFiles()} == {"batch_id=2"}
+    assert last.first()["n"] == 3 and last.columns == bins.columns
+    assert _snapshot_before(spark, scratch, 9).collect() == last.collect()  # batches between them left no table
+    assert _snapshot_before(spark, scratch, 0) is None
+
+
 def test_manifest_stream_emits_each_line_once(spark, sf001, scratch):
     src, ckpt, out = (os.path.join(scratch, x) for x in ("in", "ckpt", "out"))
     for wave in _waves(W.feed_manifest(spark, sf001)):

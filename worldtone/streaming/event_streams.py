@@ -45,6 +45,8 @@ def start_tone_range_stream(spark: SparkSession, source_dir: str, output_dir: st
 
 #: Tones lie between -100 and 100; what lies outside shares the outermost bins.
 LOWEST_BIN, HIGHEST_BIN = -101, 100
+ROWS_SCHEMA = "country string, tone double, n bigint, tone_sum double, impact_sum double, bin int"
+BINS_SCHEMA = "country string, bin int, n bigint, tone_sum double, impact_sum double, lo double, hi double"
 
 
 def tone_bin(tone: str = "tone") -> F.Column:
@@ -60,10 +62,10 @@ def summary_from_bins(bins: DataFrame, rows: DataFrame) -> DataFrame:
     ranges = materialize(bins.groupBy("country").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")), "ranges")
     cuts = cutoffs(ranges).select("country", "low_cut", "high_cut")
     split = (F.col("lo") < F.col("hi")) & (F.col("low_cut").between(F.col("lo"), F.col("hi")) | F.col("high_cut").between(F.col("lo"), F.col("hi")))
-    judged = materialize(join_checked(bins, cuts, ["country"]).withColumn("split", split).drop("low_cut", "high_cut"), "bins")
-    needed = judged.filter("split").select("country", "bin")
+    judged = materialize(join_checked(bins, cuts, ["country"], materialized=True).withColumn("split", split).drop("low_cut", "high_cut"), "bins")
+    needed = materialize(judged.filter("split").select("country", "bin"), "split_bins")
     numbers = [row["bin"] for row in needed.select("bin").distinct().collect()]  # at most one per bin number
-    exact = join_checked(rows.filter(F.col("bin").isin(numbers)), needed, ["country", "bin"], "left_semi")
+    exact = join_checked(rows.filter(F.col("bin").isin(numbers)), needed, ["country", "bin"], "left_semi", materialized=True)
     columns = ["country", "tone", "n", "tone_sum", "impact_sum"]
     whole = judged.filter(~F.col("split")).withColumn("tone", F.col("lo"))
     return band_means_from_counts(whole.select(*columns).unionByName(exact.select(*columns)), ranges=ranges)
@@ -89,13 +91,13 @@ def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: s
          .agg(F.count(F.lit(1)).alias("n"), F.sum("tone").alias("tone_sum"), F.sum("impact").alias("impact_sum"))
          .withColumn("bin", tone_bin()).repartitionByRange("bin", "country").sortWithinPartitions("bin", "country")
          .write.mode("overwrite").parquet(snapshot_path(rows_dir, batch_id)))
-        new = session.read.parquet(snapshot_path(rows_dir, batch_id)).withColumns({"lo": F.col("tone"), "hi": F.col("tone")}).drop("tone")
+        new = session.read.schema(ROWS_SCHEMA).parquet(snapshot_path(rows_dir, batch_id)).withColumns({"lo": F.col("tone"), "hi": F.col("tone")}).drop("tone")
         previous = _snapshot_before(session, bins_dir, batch_id)
         bins = (new if previous is None else previous.unionByName(new)).groupBy("country", "bin").agg(
             *[F.sum(c).alias(c) for c in ("n", "tone_sum", "impact_sum")], F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         bins.write.mode("overwrite").parquet(snapshot_path(bins_dir, batch_id))
-        summary = summary_from_bins(session.read.parquet(snapshot_path(bins_dir, batch_id)),
-                                    session.read.parquet(rows_dir).filter(F.col("batch_id") <= batch_id))
+        summary = summary_from_bins(session.read.schema(BINS_SCHEMA).parquet(snapshot_path(bins_dir, batch_id)),
+                                    session.read.schema(ROWS_SCHEMA).parquet(rows_dir).filter(F.col("batch_id") <= batch_id))
         summary.write.mode("overwrite").parquet(snapshot_path(output_dir, batch_id))
 
     writer = (obs.select("country", "tone", "impact").writeStream.foreachBatch(process)
@@ -105,7 +107,11 @@ def start_country_mood_stream(spark: SparkSession, source_dir: str, store_dir: s
 
 
 def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest complete snapshot written by an earlier batch, if any."""
+    """The newest table of bins written by an earlier batch, if any. Older ones are only searched if the last one is missing."""
+    try:
+        return spark.read.schema(BINS_SCHEMA).parquet(snapshot_path(root, batch_id - 1))
+    except AnalysisException:
+        pass
     try:
         snaps = spark.read.parquet(root)
     except AnalysisException:
