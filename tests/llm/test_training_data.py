@@ -72,6 +72,21 @@ def test_first_line_stays(spark):
     assert got == {1: "A \nc", 2: "b", 3: ""}
 
 
+def test_texts_are_read_once_for_line_keys(spark):
+    """And once more for the bitmaps. Short lines stay, however much white space surrounds them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    texts = ["ABC\n x \nÉa", "\tabc\r\nX\néa", None, "", "Abc"]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 2).map(counted), "doc long, text string")
+    got = {r.doc: (r.n_lines, r.n_dropped, lines.kept_text(texts[r.doc], r.keep)) for r in lines.keep_bitmaps(docs, 2, 2, keep_first=False).collect()}
+    assert got == {0: (3, 1, " x \nÉa"), 1: (3, 1, "X\néa"), 2: (1, 0, ""), 3: (1, 0, ""), 4: (1, 1, "")}
+    assert read.value == 2 * len(texts)
+
+
 def test_archives_round_trip(spark, odd, tmp_path):
     made = [(None, None, "same"), (1, "http://a/\r\nb", "same"), (1, "http://a", "other"), (2, None, "same"), (3, "x", None), (4, "x", ""),
             (5, "big", "ä\n\r\n" * 700_000), (6, "trap", "WARC/1.1\r\n\r\nWARC-Type: x\r\n\r\n")]

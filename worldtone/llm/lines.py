@@ -68,9 +68,11 @@ def keep_bitmaps(docs: DataFrame, least_docs: int = 2, least_chars: int = 1, kee
     compressed bitmap). Null and empty texts have one empty line, which stays.
     """
     split = docs.select("doc", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    keys = (split.select("doc", F.posexplode("lines").alias("line", "value")).select("doc", "line", line_key(F.col("value")).alias("value"))
-            .where(F.length("value") >= least_chars)
-            .select(F.xxhash64("value").alias("h1"), F.xxhash64(F.lit(1), "value").alias("h2"), "doc", "line"))
+    # Lower-casing is costly and keeps the length, so short lines go before it. Range partitioning reads its input twice, so the keys are written.
+    key = line_key(F.col("value"))
+    keys = staged(split.select("doc", F.posexplode("lines").alias("line", "value"))
+                  .where(F.length(F.btrim("value", F.lit(WHITE))) >= least_chars)
+                  .select(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"), "doc", "line"), "line_keys")
     order, parts = ["h1", "h2", "doc", "line"], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     judged = staged(keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
                     .mapInArrow(judge_lines(least_docs, keep_first), "h1 long, h2 long, doc long, line int, open boolean"), "lines")
